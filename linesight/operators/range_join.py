@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linesight.operators.sizing import broadcast_if_small
+from linesight.session import ensure_checkpoint_dir
 
 UNKNOWN = "未知"
 IPV4_MAX = (1 << 32) - 1
@@ -50,56 +51,56 @@ def explode_buckets(ranges: DataFrame, start: str, end: str, shift: int = DEFAUL
 
 def resolve_rule_intervals(rules: DataFrame, shift: int = DEFAULT_SHIFT,
                            domain_max: int = IPV4_MAX) -> DataFrame:
-    """Disjoint (lo, hi, rule_no, province, city) intervals of the winning rule.
-
-    Every boundary (a start, or an end + 1) opens an elementary interval that
-    runs to the next boundary. All addresses of such an interval are held by
-    the same rules, so the winner of its first address is its winner: the
-    holding rule with the greatest start_num, then the lowest rule_no.
-    Intervals held by no rule are left out. The work is proportional to the
-    rule table, never to the facts.
+    """Disjoint (lo, hi, bucket, rule_no, province, city) intervals of the winning rule.
+
+    Boundaries are every rule start, every rule end + 1 and the first address
+    of every bucket a rule touches. Each boundary opens an elementary
+    interval running to the next boundary of its bucket, so no interval
+    crosses a bucket border and each carries its single ``bucket``. All
+    addresses of an elementary interval are held by the same rules, so the
+    winner of its first address is its winner: the holding rule with the
+    greatest start_num, then the lowest rule_no. Intervals held by no rule
+    are left out. The work is proportional to the rule table (at most
+    2^(32 - shift) buckets plus the rules), never to the facts.
     """
     usable = rules.select("rule_no", "start_num", "end_num", "province", "city").where(
         (F.col("start_num") <= domain_max) & (F.col("end_num") >= 0)
     )
+    rule_buckets = explode_buckets(usable, "start_num", "end_num", shift, domain_max)
     points = (
-        usable.select(F.col("start_num").alias("p"))
-        .union(usable.select((F.col("end_num") + 1).alias("p")))
-        .where(F.col("p") <= domain_max)
-        .distinct()
-        .withColumn("_bucket", F.shiftright("p", shift))
-    )
-    # Next boundary: within the bucket by a window, across buckets from the
-    # first point of the next non-empty bucket (at most 2^(32 - shift) rows).
-    in_bucket = Window.partitionBy("_bucket").orderBy("p")
-    points = points.withColumn("_next_in_bucket", F.lead("p").over(in_bucket))
-    firsts = points.groupBy("_bucket").agg(F.min("p").alias("_first"))
-    firsts = firsts.withColumn("_next_bucket_first", F.lead("_first").over(Window.orderBy("_bucket")))
-    points = points.join(firsts.select("_bucket", "_next_bucket_first"), "_bucket")
-    points = points.withColumn(
-        "hi", F.coalesce("_next_in_bucket", "_next_bucket_first", F.lit(domain_max + 1)) - 1
+        usable.select(F.col("start_num").alias("lo"))
+        .union(usable.select((F.col("end_num") + 1).alias("lo")))
+        .union(rule_buckets.select(F.shiftleft("_bucket", shift).alias("lo")))
+        .where((F.col("lo") >= 0) & (F.col("lo") <= domain_max))
+        .withColumn("bucket", F.shiftright("lo", shift))
     )
-    # Winner of each boundary point among the rules holding it.
-    rule_buckets = explode_buckets(usable, "start_num", "end_num", shift, domain_max)
-    held = points.alias("pt").join(
-        rule_buckets.alias("r"),
-        (F.col("pt._bucket") == F.col("r._bucket"))
-        & (F.col("r.start_num") <= F.col("pt.p"))
-        & (F.col("pt.p") <= F.col("r.end_num")),
+    # Repeated boundaries get hi < lo from lead() and drop out; the last
+    # copy reaches the next distinct boundary or the end of the bucket.
+    following = F.lead("lo").over(Window.partitionBy("bucket").orderBy("lo"))
+    bucket_end = F.shiftleft(F.col("bucket") + 1, shift)
+    intervals = points.withColumn("hi", F.coalesce(following, bucket_end) - 1).where(F.col("hi") >= F.col("lo"))
+    held = intervals.join(
+        rule_buckets,
+        (intervals["bucket"] == rule_buckets["_bucket"])
+        & (rule_buckets["start_num"] <= intervals["lo"])
+        & (intervals["lo"] <= rule_buckets["end_num"]),
     )
     best = F.min(F.struct(
-        (-F.col("r.start_num")).alias("neg_start"),
-        F.col("r.rule_no").alias("rule_no"),
-        F.col("r.province").alias("province"),
-        F.col("r.city").alias("city"),
+        (-F.col("start_num")).alias("neg_start"), "rule_no", "province", "city",
     ))
-    winners = held.groupBy(F.col("pt.p").alias("lo"), F.col("pt.hi").alias("hi")).agg(best.alias("w"))
-    return winners.select("lo", "hi", "w.rule_no", "w.province", "w.city")
+    winners = held.groupBy("lo", "hi", "bucket").agg(best.alias("w"))
+    return winners.select("lo", "hi", "bucket", "w.rule_no", "w.province", "w.city")
 
 
 def _interval_table(rules: DataFrame, shift: int, broadcast_rows: int | None) -> DataFrame:
-    intervals = explode_buckets(resolve_rule_intervals(rules, shift), "lo", "hi", shift)
-    return broadcast_if_small(intervals, broadcast_rows)
+    """Winner intervals by bucket, written once to the checkpoint folder.
+
+    The checkpoint cuts the rule-side lineage, so the size check and the
+    join read the same stored rows instead of resolving the rules twice.
+    """
+    ensure_checkpoint_dir(rules.sparkSession)
+    intervals = resolve_rule_intervals(rules, shift)
+    return broadcast_if_small(intervals.checkpoint(eager=True), broadcast_rows)
 
 
 def range_lookup(facts: DataFrame, rules: DataFrame, key: str = "ip_num", on_miss: str = "label",
@@ -116,7 +117,7 @@ def range_lookup(facts: DataFrame, rules: DataFrame, key: str = "ip_num", on_mis
     if on_miss not in ("label", "drop", "error"):
         raise ValueError(f"on_miss must be 'label', 'drop' or 'error', not {on_miss!r}")
     table = _interval_table(rules, shift, broadcast_rows).select(
-        F.col("_bucket").alias("_rb"), F.col("lo").alias("_lo"), F.col("hi").alias("_hi"),
+        F.col("bucket").alias("_rb"), F.col("lo").alias("_lo"), F.col("hi").alias("_hi"),
         F.col("rule_no"), F.col("province"), F.col("city"),
     )
     k = F.col(key)

@@ -162,6 +162,36 @@ def geomean_sql(spark: SparkSession, folder: str) -> DataFrame:
     return spark.sql(GEOMEAN_BY_PROVINCE_SQL)
 
 
+def approx_distinct_users_by_province(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct buyers per province (HyperLogLog++, relative error ``rsd``).
+
+    Each task keeps one fixed-size sketch per province, so neither a hot user
+    nor a large province grows the shuffle; the order count is exact.
+    """
+    return located_orders(spark, folder).groupBy("province").agg(
+        F.approx_count_distinct("user_id", rsd).alias("users"), F.count(F.lit(1)).alias("orders")
+    )
+
+
+def approx_amount_quantiles_by_category(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
+    """Estimated median, 90th and 99th percentile amount per category.
+
+    Each returned value is an actual amount whose rank is within n/accuracy
+    of the exact rank; the sketch per task and category has bounded size.
+    """
+    q = F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy)
+    per_category = valid_orders(spark, folder).groupBy("category").agg(
+        q.alias("q"), F.count(F.lit(1)).alias("orders")
+    )
+    return per_category.select(
+        "category",
+        F.col("q")[0].cast(MONEY).alias("p50"),
+        F.col("q")[1].cast(MONEY).alias("p90"),
+        F.col("q")[2].cast(MONEY).alias("p99"),
+        "orders",
+    )
+
+
 def order_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Count every order line under the first check it fails."""
     checked = order_checks(read_table(spark, folder, "order_log"))
