@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linesight.session import ensure_checkpoint_dir
+from linesight.session import materialize
 
 _SUMMARY_SCHEMA = "item string, count bigint, kind string"
 
@@ -62,11 +62,10 @@ def frequent_items(items: DataFrame, column: str, support: float, error: float)
     if not 0 < error < support <= 1:
         raise ValueError("need 0 < error < support <= 1")
     k = int(np.ceil(1.0 / error))
-    ensure_checkpoint_dir(items.sparkSession)
-    # At most k + 2 rows per task; checkpointed so both uses read one result.
-    summaries = items.select(F.col(column).cast("string").alias(column)).mapInPandas(
+    # At most k + 2 rows per task; stored once so both uses read one result.
+    summaries = materialize(items.select(F.col(column).cast("string").alias(column)).mapInPandas(
         _summarize(k, column), _SUMMARY_SCHEMA
-    ).checkpoint(eager=True)
+    ))
     totals = summaries.where(F.col("kind") != "item").groupBy("kind").agg(F.sum("count").alias("n")).collect()
     by_kind = {row["kind"]: int(row["n"] or 0) for row in totals}
     seen, slack = by_kind.get("seen", 0), by_kind.get("subtracted", 0)

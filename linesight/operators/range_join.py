@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linesight.operators.sizing import broadcast_if_small
-from linesight.session import ensure_checkpoint_dir
+from linesight.session import materialize
 
 UNKNOWN = "未知"
 IPV4_MAX = (1 << 32) - 1
@@ -98,9 +98,7 @@ def _interval_table(rules: DataFrame, shift: int, broadcast_rows: int | None) ->
     The checkpoint cuts the rule-side lineage, so the size check and the
     join read the same stored rows instead of resolving the rules twice.
     """
-    ensure_checkpoint_dir(rules.sparkSession)
-    intervals = resolve_rule_intervals(rules, shift)
-    return broadcast_if_small(intervals.checkpoint(eager=True), broadcast_rows)
+    return broadcast_if_small(materialize(resolve_rule_intervals(rules, shift)), broadcast_rows)
 
 
 def range_lookup(facts: DataFrame, rules: DataFrame, key: str = "ip_num", on_miss: str = "label",

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linesight.session import ensure_checkpoint_dir
+from linesight.session import materialize
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -45,13 +45,12 @@ def number_rows(df: DataFrame, order: Sequence[Column], col: str = "position") -
     position = offset + index + 1. The sort spreads over all tasks; only the
     per-partition counts meet in one place.
     """
-    ensure_checkpoint_dir(df.sparkSession)
     ids = F.monotonically_increasing_id()
     sorted_rows = df.orderBy(*order).withColumn("_rid", ids)
     sorted_rows = sorted_rows.withColumn("_part", F.shiftright("_rid", _LOCAL_BITS))
-    sorted_rows = sorted_rows.withColumn(
+    sorted_rows = materialize(sorted_rows.withColumn(
         "_idx", F.col("_rid") - F.shiftleft(F.col("_part"), _LOCAL_BITS)
-    ).checkpoint(eager=True)
+    ))
     counts = sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))

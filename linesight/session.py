@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -63,3 +64,19 @@ def work_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder path under the checkpoint folder for a job's own outputs."""
     root = ensure_checkpoint_dir(spark)
     return f"{root.rstrip('/')}/linesight/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and return a frame reading it back.
+
+    The frame is persisted while it is checkpointed, so its plan runs once
+    (an eager checkpoint otherwise computes it once to count and again to
+    write). The result no longer carries the lineage: recovery after a lost
+    executor reads the stored files instead of recomputing.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

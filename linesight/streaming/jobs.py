@@ -34,7 +34,7 @@ from linesight.operators.parsing import parse_orders
 from linesight.operators.range_join import range_lookup
 from linesight.operators.ranking import rank_within_group
 from linesight.operators.tags import tag_lists
-from linesight.session import ensure_checkpoint_dir
+from linesight.session import materialize
 from linesight.streaming.sinks import (
     BatchFunction,
     append_once_jdbc,
@@ -145,8 +145,7 @@ def category_revenue_per_batch(order_lines: DataFrame, url: str, table: str, che
 def tag_purchases_stream(order_lines: DataFrame, tags: DataFrame, out: str, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
     """Each arriving purchase with its product's tags, from a tag snapshot taken at start."""
-    ensure_checkpoint_dir(tags.sparkSession)
-    lists = tag_lists(tags).checkpoint(eager=True)
+    lists = materialize(tag_lists(tags))
     tagged = parse_orders(order_lines).join(F.broadcast(lists), "product", "left")
     rows = tagged.select("msg_id", "batch_no", "user_id", "product", "tags")
     return _start(rows, checkpoint, trigger, "append", path=out)
