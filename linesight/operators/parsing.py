@@ -34,7 +34,8 @@ ORDER_FIELDS = ["user_id", "ip", "category", "product", "amount_text"]
 def _order_pieces(lines: DataFrame, line: str = "line") -> DataFrame:
     parts = split_keep_empty(line, " ")
     fields = [F.get(parts, i).alias(name) for i, name in enumerate(ORDER_FIELDS)]
-    return lines.select("*", F.size(parts).alias("_pieces"), *fields)
+    # A NULL line has no pieces at all.
+    return lines.select("*", F.coalesce(F.size(parts), F.lit(0)).alias("_pieces"), *fields)
 
 
 def order_checks(lines: DataFrame, line: str = "line") -> DataFrame:

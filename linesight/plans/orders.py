@@ -258,7 +258,7 @@ SELECT DISTINCT province FROM located_orders"""
 ORDER_QUALITY_REPORT_SQL = f"""WITH
 order_pieces AS (SELECT msg_id, line, string_split(line, ' ') AS p FROM order_log),
 checked AS (
-  SELECT row_number() OVER () AS rid, p, len(p) AS n,
+  SELECT row_number() OVER () AS rid, p, coalesce(len(p), 0) AS n,
          (len(p) >= 5 AND regexp_full_match(p[5], '-?[0-9]+(\\.[0-9]{{1,2}})?')
           AND TRY_CAST(p[5] AS DECIMAL(18,2)) IS NOT NULL) AS good_amount
   FROM order_pieces
