@@ -92,18 +92,35 @@ def resolve_rule_intervals(rules: DataFrame, shift: int = DEFAULT_SHIFT,
     return winners.select("lo", "hi", "bucket", "w.rule_no", "w.province", "w.city")
 
 
-def _interval_table(rules: DataFrame, shift: int, broadcast_rows: int | None) -> DataFrame:
-    """Winner intervals by bucket, written once to the checkpoint folder.
+def interval_bound(rule_count: int, shift: int) -> int:
+    """Most interval rows :func:`resolve_rule_intervals` can return for the rules.
 
-    The checkpoint cuts the rule-side lineage, so the size check and the
-    join read the same stored rows instead of resolving the rules twice.
+    Every interval opens at a boundary, and the boundaries are the rule
+    starts, the rule ends + 1 and the first addresses of the at most
+    2^(32 - shift) buckets.
     """
-    return broadcast_if_small(materialize(resolve_rule_intervals(rules, shift)), broadcast_rows)
+    return 2 * rule_count + (1 << (32 - shift))
+
+
+def _interval_table(rules: DataFrame, shift: int, broadcast_rows: int | None, store: bool) -> DataFrame:
+    """Winner intervals by bucket, broadcast when they provably fit.
+
+    When the bound from the rule count fits ``broadcast_rows`` and ``store``
+    is off, the interval plan goes straight into the broadcast and runs
+    once, inside the join's own broadcast stage. Otherwise it is written
+    once to the checkpoint folder, which cuts the rule-side lineage so the
+    size check and the join read the same stored rows. Streaming queries
+    store it: the static side of a stream join is re-read every micro-batch.
+    """
+    intervals = resolve_rule_intervals(rules, shift)
+    if not store and broadcast_rows is not None and interval_bound(rules.count(), shift) <= broadcast_rows:
+        return F.broadcast(intervals)
+    return broadcast_if_small(materialize(intervals), broadcast_rows)
 
 
 def range_lookup(facts: DataFrame, rules: DataFrame, key: str = "ip_num", on_miss: str = "label",
                  shift: int = DEFAULT_SHIFT, broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
-                 unknown: str = UNKNOWN) -> DataFrame:
+                 unknown: str = UNKNOWN, store_intervals: bool = False) -> DataFrame:
     """Add rule_no, province and city of the rule holding ``key`` to every fact.
 
     Bounds are inclusive. Where several rules hold a key, the one with the
@@ -111,10 +128,12 @@ def range_lookup(facts: DataFrame, rules: DataFrame, key: str = "ip_num", on_mis
     does not matter. ``on_miss`` decides what happens to facts with a NULL key
     or a key no rule holds: 'label' keeps them with rule_no NULL and province
     and city ``unknown``; 'drop' removes them; 'error' fails the job.
+    ``store_intervals`` writes the resolved rule intervals once before the
+    join, for plans that read them many times (streams).
     """
     if on_miss not in ("label", "drop", "error"):
         raise ValueError(f"on_miss must be 'label', 'drop' or 'error', not {on_miss!r}")
-    table = _interval_table(rules, shift, broadcast_rows).select(
+    table = _interval_table(rules, shift, broadcast_rows, store_intervals).select(
         F.col("bucket").alias("_rb"), F.col("lo").alias("_lo"), F.col("hi").alias("_hi"),
         F.col("rule_no"), F.col("province"), F.col("city"),
     )

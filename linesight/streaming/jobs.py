@@ -63,9 +63,9 @@ def _per_batch(transform: Callable[[DataFrame], DataFrame], sink: BatchFunction)
 
 
 def located(order_lines: DataFrame, rules: DataFrame) -> DataFrame:
-    """Valid orders with province and city; the rule table is snapshotted now."""
+    """Valid orders with province and city; the rule intervals are stored now, once."""
     orders = parse_orders(order_lines).withColumn("ip_num", ipv4_to_number("ip"))
-    return range_lookup(orders, rules, key="ip_num", on_miss="label")
+    return range_lookup(orders, rules, key="ip_num", on_miss="label", store_intervals=True)
 
 
 # ---------------------------------------------------------------- pass-through

@@ -61,9 +61,9 @@ def facts(spark):
 
 
 @pytest.mark.parametrize("shift", [4, 16])
-@pytest.mark.parametrize("broadcast_rows", [1_000_000, None])
-def test_lookup_labels_the_winning_rule(spark, rules, facts, shift, broadcast_rows):
-    out = range_lookup(facts, rules, shift=shift, broadcast_rows=broadcast_rows)
+@pytest.mark.parametrize("broadcast_rows,store", [(1_000_000, False), (1_000_000, True), (None, False)])
+def test_lookup_labels_the_winning_rule(spark, rules, facts, shift, broadcast_rows, store):
+    out = range_lookup(facts, rules, shift=shift, broadcast_rows=broadcast_rows, store_intervals=store)
     got = {(r.fact_id, r.rule_no, r.province, r.city) for r in out.collect()}
     want = set()
     for fact_id, key in facts.collect():
