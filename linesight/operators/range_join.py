@@ -11,10 +11,16 @@ owned by the rule that wins there (greatest start, then lowest rule number).
 A fact then matches at most one interval, so the big fact table is joined
 once, never grouped per row to pick a winner, and never shuffled when the
 interval table is small enough to broadcast.
+
+Dense buckets (many small ranges in one 2^shift block) are cut into
+sub-buckets, and dense sub-buckets into single addresses, so a fact's
+residual range test meets at most a fixed number of candidates however
+dense the rules are.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,8 +28,11 @@ from linesight.operators.sizing import broadcast_if_small
 from linesight.session import materialize
 
 UNKNOWN = "未知"
-IPV4_MAX = (1 << 32) - 1
+ADDRESS_BITS = 32
+IPV4_MAX = (1 << ADDRESS_BITS) - 1
 DEFAULT_SHIFT = 16
+# A bucket holding more intervals than this is cut into finer sub-buckets.
+DEFAULT_BUCKET_TARGET = 64
 # Interval rows above this count are joined with a shuffle instead of a broadcast.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
@@ -49,6 +58,43 @@ def explode_buckets(ranges: DataFrame, start: str, end: str, shift: int = DEFAUL
     )
 
 
+def _shr(value: str, bits: str) -> Column:
+    return F.expr(f"shiftright({value}, {bits})")
+
+
+def aligned_blocks(ranges: DataFrame, start: str, end: str, domain_max: int = IPV4_MAX,
+                   bits: int = ADDRESS_BITS) -> DataFrame:
+    """The aligned blocks that exactly tile each range, as (``_level``, ``_prefix``) rows.
+
+    A level-L block holds the 2^L addresses whose number >> L equals its
+    prefix. The fewest such blocks that tile [start, end] (clipped to the
+    domain) take at most two per level, so a range adds at most
+    2 * (bits + 1) rows, and every address of the range lies in exactly one
+    of its blocks. Each address lies in one block per level, so "which
+    ranges hold this address" becomes an equi-join on (level, prefix).
+    """
+    clipped = ranges.withColumn("_s", F.greatest(F.col(start), F.lit(0))).withColumn(
+        "_e", F.least(F.col(end), F.lit(domain_max))
+    ).where(F.col("_s") <= F.col("_e"))
+    levels = clipped.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(bits))))
+    # Blocks of a level inside the range run from first_L to last_L.
+    first = _shr("_s + shiftleft(1L, _level) - 1", "_level")
+    last = _shr("_e + 1", "_level") - 1
+    parent_first = _shr("_s + shiftleft(1L, _level + 1) - 1", "_level + 1")
+    parent_last = _shr("_e + 1", "_level + 1") - 1
+    candidates = levels.select(
+        "*", first.alias("_first"), last.alias("_last"),
+        parent_first.alias("_pfirst"), parent_last.alias("_plast"),
+    ).withColumn("_prefix", F.explode(F.array_distinct(F.array("_first", "_last"))))
+    parent = F.shiftright("_prefix", 1)
+    # A block belongs to the tiling when it lies inside the range and its parent does not.
+    kept = candidates.where(
+        (F.col("_first") <= F.col("_last"))
+        & ~((F.col("_pfirst") <= parent) & (parent <= F.col("_plast")))
+    )
+    return kept.drop("_s", "_e", "_first", "_last", "_pfirst", "_plast")
+
+
 def resolve_rule_intervals(rules: DataFrame, shift: int = DEFAULT_SHIFT,
                            domain_max: int = IPV4_MAX) -> DataFrame:
     """Disjoint (lo, hi, bucket, rule_no, province, city) intervals of the winning rule.
@@ -60,8 +106,12 @@ def resolve_rule_intervals(rules: DataFrame, shift: int = DEFAULT_SHIFT,
     addresses of an elementary interval are held by the same rules, so the
     winner of its first address is its winner: the holding rule with the
     greatest start_num, then the lowest rule_no. Intervals held by no rule
-    are left out. The work is proportional to the rule table (at most
-    2^(32 - shift) buckets plus the rules), never to the facts.
+    are left out.
+
+    The holding rules of each interval start are found through
+    :func:`aligned_blocks`: an equi-join that forms only the (interval, rule)
+    pairs that really hold, never every pair sharing a bucket. The work is
+    proportional to the rule table, never to the facts.
     """
     usable = rules.select("rule_no", "start_num", "end_num", "province", "city").where(
         (F.col("start_num") <= domain_max) & (F.col("end_num") >= 0)
@@ -79,12 +129,11 @@ def resolve_rule_intervals(rules: DataFrame, shift: int = DEFAULT_SHIFT,
     following = F.lead("lo").over(Window.partitionBy("bucket").orderBy("lo"))
     bucket_end = F.shiftleft(F.col("bucket") + 1, shift)
     intervals = points.withColumn("hi", F.coalesce(following, bucket_end) - 1).where(F.col("hi") >= F.col("lo"))
-    held = intervals.join(
-        rule_buckets,
-        (intervals["bucket"] == rule_buckets["_bucket"])
-        & (rule_buckets["start_num"] <= intervals["lo"])
-        & (intervals["lo"] <= rule_buckets["end_num"]),
+    starts = intervals.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(ADDRESS_BITS)))).withColumn(
+        "_prefix", _shr("lo", "_level")
     )
+    blocks = aligned_blocks(usable, "start_num", "end_num", domain_max)
+    held = starts.join(blocks, ["_level", "_prefix"])
     best = F.min(F.struct(
         (-F.col("start_num")).alias("neg_start"), "rule_no", "province", "city",
     ))
@@ -92,35 +141,94 @@ def resolve_rule_intervals(rules: DataFrame, shift: int = DEFAULT_SHIFT,
     return winners.select("lo", "hi", "bucket", "w.rule_no", "w.province", "w.city")
 
 
-def interval_bound(rule_count: int, shift: int) -> int:
-    """Most interval rows :func:`resolve_rule_intervals` can return for the rules.
+def interval_bound(rule_count: int, shift: int, target: int = DEFAULT_BUCKET_TARGET) -> int:
+    """Most lookup rows :func:`lookup_table` can return for ``rule_count`` rules.
 
     Every interval opens at a boundary, and the boundaries are the rule
     starts, the rule ends + 1 and the first addresses of the at most
-    2^(32 - shift) buckets.
+    2^(32 - shift) buckets. A bucket is cut only when it holds more than
+    ``target`` intervals, and its cut adds at most 2^(shift - shift // 2)
+    pieces; a sub-bucket is cut to single addresses only when it holds more
+    than ``target`` pieces, and then holds at most 2^(shift // 2) rows.
+    """
+    mid = shift // 2
+    intervals = 2 * rule_count + (1 << (ADDRESS_BITS - shift))
+    return intervals + intervals * ((1 << (shift - mid)) + (1 << mid)) // target + 1
+
+
+def _cut(intervals: DataFrame, bits: int) -> DataFrame:
+    """Each (lo, hi) interval cut at the borders of 2^bits-address blocks, keyed by block."""
+    pieces = intervals.withColumn("_key", F.explode(F.sequence(
+        F.shiftright("lo", bits), F.shiftright("hi", bits)
+    )))
+    return pieces.withColumn("lo", F.greatest("lo", F.shiftleft("_key", bits))).withColumn(
+        "hi", F.least("hi", F.shiftleft(F.col("_key") + 1, bits) - 1)
+    ).withColumn("_shift", F.lit(bits))
+
+
+def _dense(df: DataFrame, key: str, target: int) -> DataFrame:
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > target).select(key)
+
+
+def lookup_table(intervals: DataFrame, shift: int = DEFAULT_SHIFT,
+                 target: int = DEFAULT_BUCKET_TARGET) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Key the disjoint intervals for an equi-join, at most ``target`` per key.
+
+    Keys are (``_shift``, ``_key`` = number >> ``_shift``) at three levels:
+    a bucket with at most ``target`` intervals keeps (shift, bucket); a
+    denser bucket is cut at 2^(shift // 2)-address borders; a piece of such
+    a sub-bucket holding more than ``target`` pieces is cut to single
+    addresses (shift 0, one row per key). Returns the table, the dense
+    buckets (at most 2^(32 - shift) rows) and the dense sub-buckets (fewer
+    than one per ``target`` table rows).
     """
-    return 2 * rule_count + (1 << (32 - shift))
+    mid = shift // 2
+    dense_buckets = _dense(intervals, "bucket", target)
+    marked = intervals.join(F.broadcast(dense_buckets.withColumn("_d", F.lit(True))), "bucket", "left")
+    coarse = marked.where(F.col("_d").isNull()).select(
+        F.lit(shift).alias("_shift"), F.col("bucket").alias("_key"), "lo", "hi", "rule_no", "province", "city"
+    )
+    middle = _cut(marked.where(F.col("_d")).drop("_d", "bucket"), mid)
+    dense_subs = _dense(middle, "_key", target)
+    sub_marked = middle.join(dense_subs.withColumn("_d", F.lit(True)), "_key", "left")
+    kept = sub_marked.where(F.col("_d").isNull()).drop("_d")
+    single = _cut(sub_marked.where(F.col("_d")).drop("_d", "_key"), 0)
+    columns = ["_shift", "_key", "lo", "hi", "rule_no", "province", "city"]
+    table = coarse.unionByName(kept.select(*columns)).unionByName(single.select(*columns))
+    return table, dense_buckets, dense_subs.select(F.col("_key").alias("sub_bucket"))
 
 
-def _interval_table(rules: DataFrame, shift: int, broadcast_rows: int | None, store: bool) -> DataFrame:
-    """Winner intervals by bucket, broadcast when they provably fit.
+def _lookup_tables(rules: DataFrame, shift: int, broadcast_rows: int | None, store: bool,
+                   target: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The keyed interval table and both dense-key lists, broadcast when they fit.
 
     When the bound from the rule count fits ``broadcast_rows`` and ``store``
-    is off, the interval plan goes straight into the broadcast and runs
-    once, inside the join's own broadcast stage. Otherwise it is written
+    is off, the keyed plans go straight into the broadcasts, inside the
+    join's own broadcast stages. Otherwise the intervals are written
     once to the checkpoint folder, which cuts the rule-side lineage so the
-    size check and the join read the same stored rows. Streaming queries
-    store it: the static side of a stream join is re-read every micro-batch.
+    size checks and the join derive their rows from the same stored
+    intervals. Streaming queries store them: the static side of a stream
+    join is re-read every micro-batch.
     """
-    intervals = resolve_rule_intervals(rules, shift)
-    if not store and broadcast_rows is not None and interval_bound(rules.count(), shift) <= broadcast_rows:
-        return F.broadcast(intervals)
-    return broadcast_if_small(materialize(intervals), broadcast_rows)
+    # Persisted, like the keyed tables below, so the three broadcasts and
+    # any later lookup over the same rule plan in this session read one
+    # resolution (Spark's cache manager matches equal plans). They are pure
+    # functions of the rules, so blocks lost with an executor recompute
+    # identically.
+    intervals = resolve_rule_intervals(rules, shift).persist(StorageLevel.MEMORY_AND_DISK)
+    direct = not store and broadcast_rows is not None
+    if direct and interval_bound(rules.count(), shift, target) <= broadcast_rows:
+        keyed = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in lookup_table(intervals, shift, target)]
+        return tuple(F.broadcast(df) for df in keyed)
+    table, buckets, subs = lookup_table(materialize(intervals), shift, target)
+    return (broadcast_if_small(table, broadcast_rows), F.broadcast(buckets),
+            broadcast_if_small(subs, broadcast_rows))
 
 
 def range_lookup(facts: DataFrame, rules: DataFrame, key: str = "ip_num", on_miss: str = "label",
                  shift: int = DEFAULT_SHIFT, broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
-                 unknown: str = UNKNOWN, store_intervals: bool = False) -> DataFrame:
+                 unknown: str = UNKNOWN, store_intervals: bool = False,
+                 bucket_target: int = DEFAULT_BUCKET_TARGET) -> DataFrame:
     """Add rule_no, province and city of the rule holding ``key`` to every fact.
 
     Bounds are inclusive. Where several rules hold a key, the one with the
@@ -130,20 +238,36 @@ def range_lookup(facts: DataFrame, rules: DataFrame, key: str = "ip_num", on_mis
     and city ``unknown``; 'drop' removes them; 'error' fails the job.
     ``store_intervals`` writes the resolved rule intervals once before the
     join, for plans that read them many times (streams).
+
+    Each fact probes the dense-bucket and dense-sub-bucket lists (hash
+    lookups on unique keys) to learn its key level, then meets at most
+    ``bucket_target`` intervals in a hash join, with the bounds as the
+    residual test.
     """
     if on_miss not in ("label", "drop", "error"):
         raise ValueError(f"on_miss must be 'label', 'drop' or 'error', not {on_miss!r}")
-    table = _interval_table(rules, shift, broadcast_rows, store_intervals).select(
-        F.col("bucket").alias("_rb"), F.col("lo").alias("_lo"), F.col("hi").alias("_hi"),
-        F.col("rule_no"), F.col("province"), F.col("city"),
+    table, buckets, subs = _lookup_tables(rules, shift, broadcast_rows, store_intervals, bucket_target)
+    mid = shift // 2
+    table = table.select(
+        F.col("_shift").alias("_rs"), F.col("_key").alias("_rk"), F.col("lo").alias("_lo"),
+        F.col("hi").alias("_hi"), "rule_no", "province", "city",
     )
     k = F.col(key)
-    keyed = facts.withColumn("_fb", F.shiftright(k, shift))
+    keyed = (
+        facts.withColumn("_fb", F.shiftright(k, shift)).withColumn("_fm", F.shiftright(k, mid))
+        .join(buckets.select(F.col("bucket").alias("_fb"), F.lit(True).alias("_db")), "_fb", "left")
+        .join(subs.select(F.col("sub_bucket").alias("_fm"), F.lit(True).alias("_dm")), "_fm", "left")
+    )
+    level = F.when(F.col("_dm"), F.lit(0)).when(F.col("_db"), F.lit(mid)).otherwise(F.lit(shift))
+    keyed = keyed.withColumn("_fs", level).withColumn("_fv", k).withColumn("_fk", _shr("_fv", "_fs"))
     how = "inner" if on_miss == "drop" else "left"
     joined = keyed.join(
-        table, (F.col("_fb") == F.col("_rb")) & (F.col("_lo") <= k) & (k <= F.col("_hi")), how
+        table,
+        (F.col("_fs") == F.col("_rs")) & (F.col("_fk") == F.col("_rk"))
+        & (F.col("_lo") <= k) & (k <= F.col("_hi")),
+        how,
     )
-    out = joined.drop("_fb", "_rb", "_lo", "_hi")
+    out = joined.drop("_fb", "_fm", "_db", "_dm", "_fs", "_fv", "_fk", "_rs", "_rk", "_lo", "_hi")
     if on_miss == "label":
         missed = F.col("rule_no").isNull()
         out = out.withColumn("province", F.when(missed, F.lit(unknown)).otherwise(F.col("province")))

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from linesight.operators.range_join import (
     IPV4_MAX,
     UNKNOWN,
+    aligned_blocks,
+    lookup_table,
     range_join_strict,
     range_lookup,
     resolve_rule_intervals,
@@ -122,3 +124,36 @@ def test_lookup_plan_does_not_shuffle_the_facts_when_rules_are_small(spark, rule
     out = range_lookup(facts.where(F.col("ip_num").isNotNull()), rules, shift=4)
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
+
+
+def test_aligned_blocks_tile_each_range_exactly(spark):
+    ranges = [(1, 0, IPV4_MAX), (2, 5, 5), (3, 3, 17), (4, 6, 1025), (5, IPV4_MAX - 3, IPV4_MAX + 9)]
+    df = spark.createDataFrame(ranges, "id int, s bigint, e bigint")
+    blocks = {}
+    for r in aligned_blocks(df, "s", "e").collect():
+        blocks.setdefault(r.id, []).append((r._prefix << r._level, ((r._prefix + 1) << r._level) - 1))
+    for rid, s, e in ranges:
+        pieces = sorted(blocks[rid])
+        assert pieces[0][0] == s and pieces[-1][1] == min(e, IPV4_MAX)
+        assert all(a[1] + 1 == b[0] for a, b in zip(pieces, pieces[1:]))
+        assert len(pieces) <= 2 * 33
+
+
+def test_dense_bucket_is_cut_and_still_exact(spark):
+    # Made-up dense rules: 300 one-address rules and a wide rule in one bucket.
+    dense = [(i, 70_000 + 3 * i, 70_000 + 3 * i, f"P{i % 7}", f"c{i}") for i in range(300)]
+    dense.append((1000, 65_536, 131_071, "W", "w"))
+    rules = spark.createDataFrame(dense, RULE_SCHEMA)
+    keys = [65_535, 65_536, 69_999, 70_000, 70_001, 70_003, 70_897, 70_898, 131_071, 131_072]
+    facts = spark.createDataFrame(list(enumerate(keys)), "fact_id int, ip_num bigint")
+    got = {r.fact_id: r.rule_no for r in range_lookup(facts, rules, bucket_target=4).collect()}
+
+    def winner(key):
+        held = [r for r in dense if r[1] <= key <= r[2]]
+        return sorted(held, key=lambda r: (-r[1], r[0]))[0][0] if held else None
+
+    assert got == {i: winner(k) for i, k in enumerate(keys)}
+    table, buckets, subs = lookup_table(resolve_rule_intervals(rules), target=4)
+    assert buckets.count() == 1 and subs.count() > 0
+    per_key = table.groupBy("_shift", "_key").count().agg(F.max("count")).first()[0]
+    assert per_key <= 4
