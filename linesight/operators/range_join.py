@@ -95,26 +95,20 @@ def aligned_blocks(ranges: DataFrame, start: str, end: str, domain_max: int = IP
     return kept.drop("_s", "_e", "_first", "_last", "_pfirst", "_plast")
 
 
-def resolve_rule_intervals(rules: DataFrame, shift: int = DEFAULT_SHIFT,
-                           domain_max: int = IPV4_MAX) -> DataFrame:
-    """Disjoint (lo, hi, bucket, rule_no, province, city) intervals of the winning rule.
+def _holding_rules(rules: DataFrame, shift: int, domain_max: int) -> DataFrame:
+    """(lo, hi, bucket) elementary intervals joined with every rule that holds them.
 
     Boundaries are every rule start, every rule end + 1 and the first address
     of every bucket a rule touches. Each boundary opens an elementary
     interval running to the next boundary of its bucket, so no interval
     crosses a bucket border and each carries its single ``bucket``. All
     addresses of an elementary interval are held by the same rules, so the
-    winner of its first address is its winner: the holding rule with the
-    greatest start_num, then the lowest rule_no. Intervals held by no rule
-    are left out.
-
-    The holding rules of each interval start are found through
+    rules holding its first address hold all of it. Those are found through
     :func:`aligned_blocks`: an equi-join that forms only the (interval, rule)
-    pairs that really hold, never every pair sharing a bucket. The work is
-    proportional to the rule table, never to the facts.
+    pairs that really hold, never every pair sharing a bucket.
     """
     usable = rules.select("rule_no", "start_num", "end_num", "province", "city").where(
-        (F.col("start_num") <= domain_max) & (F.col("end_num") >= 0)
+        (F.col("start_num") <= domain_max) & (F.col("end_num") >= 0) & (F.col("start_num") <= F.col("end_num"))
     )
     rule_buckets = explode_buckets(usable, "start_num", "end_num", shift, domain_max)
     points = (
@@ -133,14 +127,33 @@ def resolve_rule_intervals(rules: DataFrame, shift: int = DEFAULT_SHIFT,
         "_prefix", _shr("lo", "_level")
     )
     blocks = aligned_blocks(usable, "start_num", "end_num", domain_max)
-    held = starts.join(blocks, ["_level", "_prefix"])
+    return starts.join(blocks, ["_level", "_prefix"])
+
+
+def resolve_rule_intervals(rules: DataFrame, shift: int = DEFAULT_SHIFT,
+                           domain_max: int = IPV4_MAX) -> DataFrame:
+    """Disjoint (lo, hi, bucket, rule_no, province, city) intervals of the winning rule.
+
+    The winner of an interval is the holding rule with the greatest
+    start_num, then the lowest rule_no. Intervals held by no rule are left
+    out. The work is proportional to the rule table, never to the facts.
+    """
     best = F.min(F.struct(
         (-F.col("start_num")).alias("neg_start"), "rule_no", "province", "city",
     ))
-    winners = held.groupBy("lo", "hi", "bucket").agg(best.alias("w"))
+    winners = _holding_rules(rules, shift, domain_max).groupBy("lo", "hi", "bucket").agg(best.alias("w"))
     return winners.select("lo", "hi", "bucket", "w.rule_no", "w.province", "w.city")
 
 
+def holder_intervals(rules: DataFrame, shift: int = DEFAULT_SHIFT, domain_max: int = IPV4_MAX) -> DataFrame:
+    """(lo, hi, bucket, rule_no, province, city): one row per disjoint interval and holding rule.
+
+    Repeated and overlapping rules each give their own row; intervals held
+    by no rule are left out.
+    """
+    return _holding_rules(rules, shift, domain_max).select("lo", "hi", "bucket", "rule_no", "province", "city")
+
+
 def interval_bound(rule_count: int, shift: int, target: int = DEFAULT_BUCKET_TARGET) -> int:
     """Most lookup rows :func:`lookup_table` can return for ``rule_count`` rules.
 
@@ -183,23 +196,24 @@ def lookup_table(intervals: DataFrame, shift: int = DEFAULT_SHIFT,
     than one per ``target`` table rows).
     """
     mid = shift // 2
+    payload = [c for c in intervals.columns if c not in ("lo", "hi", "bucket")]
     dense_buckets = _dense(intervals, "bucket", target)
     marked = intervals.join(F.broadcast(dense_buckets.withColumn("_d", F.lit(True))), "bucket", "left")
     coarse = marked.where(F.col("_d").isNull()).select(
-        F.lit(shift).alias("_shift"), F.col("bucket").alias("_key"), "lo", "hi", "rule_no", "province", "city"
+        F.lit(shift).alias("_shift"), F.col("bucket").alias("_key"), "lo", "hi", *payload
     )
     middle = _cut(marked.where(F.col("_d")).drop("_d", "bucket"), mid)
     dense_subs = _dense(middle, "_key", target)
     sub_marked = middle.join(dense_subs.withColumn("_d", F.lit(True)), "_key", "left")
     kept = sub_marked.where(F.col("_d").isNull()).drop("_d")
     single = _cut(sub_marked.where(F.col("_d")).drop("_d", "_key"), 0)
-    columns = ["_shift", "_key", "lo", "hi", "rule_no", "province", "city"]
+    columns = ["_shift", "_key", "lo", "hi", *payload]
     table = coarse.unionByName(kept.select(*columns)).unionByName(single.select(*columns))
     return table, dense_buckets, dense_subs.select(F.col("_key").alias("sub_bucket"))
 
 
-def _lookup_tables(rules: DataFrame, shift: int, broadcast_rows: int | None, store: bool,
-                   target: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _lookup_tables(intervals: DataFrame, rules: DataFrame, shift: int, broadcast_rows: int | None,
+                   store: bool, target: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The keyed interval table and both dense-key lists, broadcast when they fit.
 
     When the bound from the rule count fits ``broadcast_rows`` and ``store``
@@ -215,7 +229,7 @@ def _lookup_tables(rules: DataFrame, shift: int, broadcast_rows: int | None, sto
     # resolution (Spark's cache manager matches equal plans). They are pure
     # functions of the rules, so blocks lost with an executor recompute
     # identically.
-    intervals = resolve_rule_intervals(rules, shift).persist(StorageLevel.MEMORY_AND_DISK)
+    intervals = intervals.persist(StorageLevel.MEMORY_AND_DISK)
     direct = not store and broadcast_rows is not None
     if direct and interval_bound(rules.count(), shift, target) <= broadcast_rows:
         keyed = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in lookup_table(intervals, shift, target)]
@@ -225,33 +239,17 @@ def _lookup_tables(rules: DataFrame, shift: int, broadcast_rows: int | None, sto
             broadcast_if_small(subs, broadcast_rows))
 
 
-def range_lookup(facts: DataFrame, rules: DataFrame, key: str = "ip_num", on_miss: str = "label",
-                 shift: int = DEFAULT_SHIFT, broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
-                 unknown: str = UNKNOWN, store_intervals: bool = False,
-                 bucket_target: int = DEFAULT_BUCKET_TARGET) -> DataFrame:
-    """Add rule_no, province and city of the rule holding ``key`` to every fact.
-
-    Bounds are inclusive. Where several rules hold a key, the one with the
-    greatest start_num wins, then the lowest rule_no; rule order in the input
-    does not matter. ``on_miss`` decides what happens to facts with a NULL key
-    or a key no rule holds: 'label' keeps them with rule_no NULL and province
-    and city ``unknown``; 'drop' removes them; 'error' fails the job.
-    ``store_intervals`` writes the resolved rule intervals once before the
-    join, for plans that read them many times (streams).
+def _keyed_join(facts: DataFrame, intervals: DataFrame, rules: DataFrame, key: str, how: str, shift: int,
+                broadcast_rows: int | None, store: bool, target: int) -> DataFrame:
+    """Facts joined with the disjoint interval holding ``key``, plus its payload columns.
 
     Each fact probes the dense-bucket and dense-sub-bucket lists (hash
     lookups on unique keys) to learn its key level, then meets at most
-    ``bucket_target`` intervals in a hash join, with the bounds as the
-    residual test.
+    ``target`` intervals in a hash join, with the bounds as the residual test.
     """
-    if on_miss not in ("label", "drop", "error"):
-        raise ValueError(f"on_miss must be 'label', 'drop' or 'error', not {on_miss!r}")
-    table, buckets, subs = _lookup_tables(rules, shift, broadcast_rows, store_intervals, bucket_target)
+    table, buckets, subs = _lookup_tables(intervals, rules, shift, broadcast_rows, store, target)
     mid = shift // 2
-    table = table.select(
-        F.col("_shift").alias("_rs"), F.col("_key").alias("_rk"), F.col("lo").alias("_lo"),
-        F.col("hi").alias("_hi"), "rule_no", "province", "city",
-    )
+    table = table.withColumnsRenamed({"_shift": "_rs", "_key": "_rk", "lo": "_lo", "hi": "_hi"})
     k = F.col(key)
     keyed = (
         facts.withColumn("_fb", F.shiftright(k, shift)).withColumn("_fm", F.shiftright(k, mid))
@@ -260,14 +258,35 @@ def range_lookup(facts: DataFrame, rules: DataFrame, key: str = "ip_num", on_mis
     )
     level = F.when(F.col("_dm"), F.lit(0)).when(F.col("_db"), F.lit(mid)).otherwise(F.lit(shift))
     keyed = keyed.withColumn("_fs", level).withColumn("_fv", k).withColumn("_fk", _shr("_fv", "_fs"))
-    how = "inner" if on_miss == "drop" else "left"
     joined = keyed.join(
         table,
         (F.col("_fs") == F.col("_rs")) & (F.col("_fk") == F.col("_rk"))
         & (F.col("_lo") <= k) & (k <= F.col("_hi")),
         how,
     )
-    out = joined.drop("_fb", "_fm", "_db", "_dm", "_fs", "_fv", "_fk", "_rs", "_rk", "_lo", "_hi")
+    return joined.drop("_fb", "_fm", "_db", "_dm", "_fs", "_fv", "_fk", "_rs", "_rk", "_lo", "_hi")
+
+
+def range_lookup(facts: DataFrame, rules: DataFrame, key: str = "ip_num", on_miss: str = "label",
+                 shift: int = DEFAULT_SHIFT, broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
+                 unknown: str = UNKNOWN, store_intervals: bool = False,
+                 bucket_target: int = DEFAULT_BUCKET_TARGET) -> DataFrame:
+    """Add rule_no, province and city of the rule holding ``key`` to every fact.
+
+    Bounds are inclusive. Where several rules hold a key, the one with the
+    greatest start_num wins, then the lowest rule_no; rule order in the input
+    does not matter. ``on_miss`` decides what happens to facts with a NULL key
+    or a key no rule holds: 'label' keeps them with rule_no NULL and province
+    and city ``unknown``; 'drop' removes them; 'error' fails the job.
+    ``store_intervals`` writes the resolved rule intervals once before the
+    join, for plans that read them many times (streams).
+    """
+    if on_miss not in ("label", "drop", "error"):
+        raise ValueError(f"on_miss must be 'label', 'drop' or 'error', not {on_miss!r}")
+    how = "inner" if on_miss == "drop" else "left"
+    out = _keyed_join(facts, resolve_rule_intervals(rules, shift), rules, key, how, shift, broadcast_rows,
+                      store_intervals, bucket_target)
+    k = F.col(key)
     if on_miss == "label":
         missed = F.col("rule_no").isNull()
         out = out.withColumn("province", F.when(missed, F.lit(unknown)).otherwise(F.col("province")))
@@ -284,56 +303,52 @@ def range_lookup(facts: DataFrame, rules: DataFrame, key: str = "ip_num", on_mis
 
 def range_join_strict(facts: DataFrame, rules: DataFrame, key: str = "ip_num",
                       shift: int = DEFAULT_SHIFT,
-                      broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                      broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
+                      bucket_target: int = DEFAULT_BUCKET_TARGET) -> DataFrame:
     """Inner join of facts with every rule where start_num < key < end_num.
 
     Strict at both ends: endpoints, gaps and NULL keys add nothing, and a key
     inside several overlapping or repeated rules yields one row per rule.
+    Each rule is narrowed to its inside [start_num + 1, end_num - 1], and the
+    insides are resolved into disjoint intervals with one row per holding
+    rule, so a fact meets a bounded number of intervals and every match is
+    an output row. The interval rows are stored and counted before the
+    broadcast, since overlaps can multiply them beyond any bound from the
+    rule count.
     """
-    table = broadcast_if_small(explode_buckets(rules, "start_num", "end_num", shift), broadcast_rows)
-    table = table.select(
-        F.col("_bucket").alias("_rb"), F.col("start_num").alias("_start"),
-        F.col("end_num").alias("_end"), "rule_no", "province", "city",
+    inside = rules.select(
+        "rule_no", (F.col("start_num") + 1).alias("start_num"), (F.col("end_num") - 1).alias("end_num"),
+        "province", "city",
     )
-    k = F.col(key)
-    keyed = facts.withColumn("_fb", F.shiftright(k, shift))
-    joined = keyed.join(
-        table, (F.col("_fb") == F.col("_rb")) & (F.col("_start") < k) & (k < F.col("_end"))
-    )
-    return joined.drop("_fb", "_rb", "_start", "_end")
+    return _keyed_join(facts, holder_intervals(inside, shift), inside, key, "inner", shift, broadcast_rows,
+                       True, bucket_target)
 
 
-def rule_overlaps(rules: DataFrame, shift: int = DEFAULT_SHIFT,
-                  broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def rule_overlaps(rules: DataFrame) -> DataFrame:
     """Pairs of different rules whose closed ranges share at least one address.
 
     Two ranges overlap exactly when the later start lies inside the other
-    range, so each rule's start is looked up, as a point, in the bucketed
-    ranges of the others. Equal starts are counted once, from the rule with
-    the lower number. Rules that only touch (end + 1 = start) do not overlap.
-    Output: (first_rule, second_rule, overlap_start, overlap_end), first_rule
-    being the smaller rule_no.
+    range, so each rule's start is looked up, as a point, in the aligned
+    blocks of the others (:func:`aligned_blocks`): an equi-join that forms
+    only the pairs that overlap, however many rules share a bucket. Equal
+    starts are counted once, from the rule with the lower number. Rules that
+    only touch (end + 1 = start) do not overlap. Output: (first_rule,
+    second_rule, overlap_start, overlap_end), first_rule being the smaller
+    rule_no.
     """
-    ranges = broadcast_if_small(explode_buckets(rules, "start_num", "end_num", shift), broadcast_rows)
-    ranges = ranges.select(
-        F.col("_bucket").alias("_rb"), F.col("rule_no").alias("a_rule"),
+    blocks = aligned_blocks(rules, "start_num", "end_num").select(
+        "_level", "_prefix", F.col("rule_no").alias("a_rule"),
         F.col("start_num").alias("a_start"), F.col("end_num").alias("a_end"),
     )
     starts = rules.where((F.col("start_num") >= 0) & (F.col("start_num") <= IPV4_MAX)).select(
-        F.col("rule_no").alias("b_rule"), F.col("start_num").alias("b_start"),
-        F.col("end_num").alias("b_end"), F.shiftright("start_num", shift).alias("_pb"),
+        F.col("rule_no").alias("b_rule"), F.col("start_num").alias("b_start"), F.col("end_num").alias("b_end"),
+    ).withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(ADDRESS_BITS)))).withColumn(
+        "_prefix", _shr("b_start", "_level")
     )
     later_start = (F.col("a_start") < F.col("b_start")) | (
         (F.col("a_start") == F.col("b_start")) & (F.col("a_rule") < F.col("b_rule"))
     )
-    pairs = starts.join(
-        ranges,
-        (F.col("_pb") == F.col("_rb"))
-        & (F.col("a_start") <= F.col("b_start"))
-        & (F.col("b_start") <= F.col("a_end"))
-        & (F.col("a_rule") != F.col("b_rule"))
-        & later_start,
-    )
+    pairs = starts.join(blocks, ["_level", "_prefix"]).where((F.col("a_rule") != F.col("b_rule")) & later_start)
     return pairs.select(
         F.least("a_rule", "b_rule").alias("first_rule"),
         F.greatest("a_rule", "b_rule").alias("second_rule"),

@@ -116,7 +116,7 @@ def test_overlaps_list_each_overlapping_pair_once(spark, rules):
         if max(a[1], b[1]) <= min(a[2], b[2])
     )
     want = sorted((min(p[0], p[1]), max(p[0], p[1]), p[2], p[3]) for p in want)
-    got = sorted(tuple(r) for r in rule_overlaps(rules, shift=4).collect())
+    got = sorted(tuple(r) for r in rule_overlaps(rules).collect())
     assert got == want
 
 
