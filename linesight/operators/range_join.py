@@ -213,41 +213,46 @@ def lookup_table(intervals: DataFrame, shift: int = DEFAULT_SHIFT,
 
 
 def _lookup_tables(intervals: DataFrame, rules: DataFrame, shift: int, broadcast_rows: int | None,
-                   store: bool, target: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+                   store: bool, target: int, bounded: bool = True) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The keyed interval table and both dense-key lists, broadcast when they fit.
 
-    When the bound from the rule count fits ``broadcast_rows`` and ``store``
-    is off, the keyed plans go straight into the broadcasts, inside the
-    join's own broadcast stages. Otherwise the intervals are written
-    once to the checkpoint folder, which cuts the rule-side lineage so the
-    size checks and the join derive their rows from the same stored
-    intervals. Streaming queries store them: the static side of a stream
-    join is re-read every micro-batch.
+    When the bound from the rule count applies (``bounded``), fits
+    ``broadcast_rows`` and ``store`` is off, the keyed plans go straight into
+    the broadcasts, inside the join's own broadcast stages. Otherwise the
+    intervals are written once to the checkpoint folder, which cuts the
+    rule-side lineage, and the keyed tables are counted before a broadcast.
+    Streaming queries (``store``) also write the keyed tables: the static
+    side of a stream join is re-read every micro-batch, and then reads only
+    stored rows.
+
+    Intervals and keyed tables are persisted, so the broadcasts and any later
+    lookup over the same rule plan in this session read one resolution
+    (Spark's cache manager matches equal plans). They are pure functions of
+    the rules, so blocks lost with an executor recompute identically.
     """
-    # Persisted, like the keyed tables below, so the three broadcasts and
-    # any later lookup over the same rule plan in this session read one
-    # resolution (Spark's cache manager matches equal plans). They are pure
-    # functions of the rules, so blocks lost with an executor recompute
-    # identically.
     intervals = intervals.persist(StorageLevel.MEMORY_AND_DISK)
-    direct = not store and broadcast_rows is not None
+    direct = bounded and not store and broadcast_rows is not None
     if direct and interval_bound(rules.count(), shift, target) <= broadcast_rows:
         keyed = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in lookup_table(intervals, shift, target)]
         return tuple(F.broadcast(df) for df in keyed)
-    table, buckets, subs = lookup_table(materialize(intervals), shift, target)
+    keyed = lookup_table(materialize(intervals), shift, target)
+    if store:
+        table, buckets, subs = (materialize(df) for df in keyed)
+    else:
+        table, buckets, subs = (df.persist(StorageLevel.MEMORY_AND_DISK) for df in keyed)
     return (broadcast_if_small(table, broadcast_rows), F.broadcast(buckets),
             broadcast_if_small(subs, broadcast_rows))
 
 
 def _keyed_join(facts: DataFrame, intervals: DataFrame, rules: DataFrame, key: str, how: str, shift: int,
-                broadcast_rows: int | None, store: bool, target: int) -> DataFrame:
+                broadcast_rows: int | None, store: bool, target: int, bounded: bool = True) -> DataFrame:
     """Facts joined with the disjoint interval holding ``key``, plus its payload columns.
 
     Each fact probes the dense-bucket and dense-sub-bucket lists (hash
     lookups on unique keys) to learn its key level, then meets at most
     ``target`` intervals in a hash join, with the bounds as the residual test.
     """
-    table, buckets, subs = _lookup_tables(intervals, rules, shift, broadcast_rows, store, target)
+    table, buckets, subs = _lookup_tables(intervals, rules, shift, broadcast_rows, store, target, bounded)
     mid = shift // 2
     table = table.withColumnsRenamed({"_shift": "_rs", "_key": "_rk", "lo": "_lo", "hi": "_hi"})
     k = F.col(key)
@@ -312,16 +317,15 @@ def range_join_strict(facts: DataFrame, rules: DataFrame, key: str = "ip_num",
     Each rule is narrowed to its inside [start_num + 1, end_num - 1], and the
     insides are resolved into disjoint intervals with one row per holding
     rule, so a fact meets a bounded number of intervals and every match is
-    an output row. The interval rows are stored and counted before the
-    broadcast, since overlaps can multiply them beyond any bound from the
-    rule count.
+    an output row. The interval rows are counted before the broadcast,
+    since overlaps can multiply them beyond any bound from the rule count.
     """
     inside = rules.select(
         "rule_no", (F.col("start_num") + 1).alias("start_num"), (F.col("end_num") - 1).alias("end_num"),
         "province", "city",
     )
     return _keyed_join(facts, holder_intervals(inside, shift), inside, key, "inner", shift, broadcast_rows,
-                       True, bucket_target)
+                       False, bucket_target, bounded=False)
 
 
 def rule_overlaps(rules: DataFrame) -> DataFrame:
