@@ -9,6 +9,8 @@ the bucketing itself do real work.
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -157,3 +159,37 @@ def test_dense_bucket_is_cut_and_still_exact(spark):
     assert buckets.count() == 1 and subs.count() > 0
     per_key = table.groupBy("_shift", "_key").count().agg(F.max("count")).first()[0]
     assert per_key <= 4
+
+
+@pytest.mark.parametrize("seed", [11, 12, 13])
+def test_random_rules_match_brute_force_at_every_level(spark, seed):
+    rnd = random.Random(seed)
+    rules = []
+    for rule_no in range(60):
+        start = rnd.randint(0, 900)
+        width = rnd.choice([0, 0, 1, 2, 5, 30, 200])
+        rules.append((rule_no, start, start + width, f"P{rule_no % 5}", f"c{rule_no}"))
+    rules += [(100 + i, r[1], r[2], "dup", "dup") for i, r in enumerate(rules[:5])]
+    rule_df = spark.createDataFrame(rules, RULE_SCHEMA)
+    keys = [rnd.randint(0, 1100) for _ in range(300)] + [None]
+    facts = spark.createDataFrame(list(enumerate(keys)), "fact_id int, ip_num bigint")
+
+    def winner(key):
+        held = [r for r in rules if key is not None and r[1] <= key <= r[2]]
+        return sorted(held, key=lambda r: (-r[1], r[0]))[0][0] if held else None
+
+    got = {r.fact_id: r.rule_no for r in range_lookup(facts, rule_df, shift=6, bucket_target=2).collect()}
+    assert got == {i: winner(k) for i, k in enumerate(keys)}
+
+    strict = sorted((r.fact_id, r.rule_no) for r in
+                    range_join_strict(facts, rule_df, shift=6, bucket_target=2).collect())
+    assert strict == sorted((i, r[0]) for i, k in enumerate(keys) if k is not None
+                            for r in rules if r[1] < k < r[2])
+
+    overlaps = sorted(tuple(r) for r in rule_overlaps(rule_df).collect())
+    want = sorted(
+        (min(a[0], b[0]), max(a[0], b[0]), max(a[1], b[1]), min(a[2], b[2]))
+        for i, a in enumerate(rules) for b in rules[i + 1:]
+        if max(a[1], b[1]) <= min(a[2], b[2])
+    )
+    assert overlaps == want
