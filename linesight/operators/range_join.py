@@ -249,19 +249,28 @@ def _keyed_join(facts: DataFrame, intervals: DataFrame, rules: DataFrame, key: s
     """Facts joined with the disjoint interval holding ``key``, plus its payload columns.
 
     Each fact probes the dense-bucket and dense-sub-bucket lists (hash
-    lookups on unique keys) to learn its key level, then meets at most
-    ``target`` intervals in a hash join, with the bounds as the residual test.
+    lookups on unique keys, left out when a list is empty) to learn its key
+    level, then meets at most ``target`` intervals in a hash join, with the
+    bounds as the residual test.
     """
     table, buckets, subs = _lookup_tables(intervals, rules, shift, broadcast_rows, store, target, bounded)
     mid = shift // 2
     table = table.withColumnsRenamed({"_shift": "_rs", "_key": "_rk", "lo": "_lo", "hi": "_hi"})
     k = F.col(key)
-    keyed = (
-        facts.withColumn("_fb", F.shiftright(k, shift)).withColumn("_fm", F.shiftright(k, mid))
-        .join(buckets.select(F.col("bucket").alias("_fb"), F.lit(True).alias("_db")), "_fb", "left")
-        .join(subs.select(F.col("sub_bucket").alias("_fm"), F.lit(True).alias("_dm")), "_fm", "left")
-    )
-    level = F.when(F.col("_dm"), F.lit(0)).when(F.col("_db"), F.lit(mid)).otherwise(F.lit(shift))
+    # The dense lists are small and already cached or stored; when the rules
+    # are sparse they are empty and the plan needs no probe joins at all.
+    level = F.lit(shift)
+    keyed = facts
+    if not buckets.isEmpty():
+        keyed = keyed.withColumn("_fb", F.shiftright(k, shift)).join(
+            buckets.select(F.col("bucket").alias("_fb"), F.lit(True).alias("_db")), "_fb", "left"
+        )
+        level = F.when(F.col("_db"), F.lit(mid)).otherwise(level)
+        if not subs.isEmpty():
+            keyed = keyed.withColumn("_fm", F.shiftright(k, mid)).join(
+                subs.select(F.col("sub_bucket").alias("_fm"), F.lit(True).alias("_dm")), "_fm", "left"
+            )
+            level = F.when(F.col("_dm"), F.lit(0)).otherwise(level)
     keyed = keyed.withColumn("_fs", level).withColumn("_fv", k).withColumn("_fk", _shr("_fv", "_fs"))
     joined = keyed.join(
         table,
