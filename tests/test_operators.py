@@ -162,3 +162,22 @@ def test_zip_by_position_refuses_sides_of_different_length(spark):
     right = spark.createDataFrame([(1,)], "k int")
     with pytest.raises(ValueError):
         zip_by_position(left, right, [F.col("k")], [F.col("k")])
+
+
+def test_number_rows_with_a_third_of_rows_on_one_value(spark):
+    # A third of the rows share one score; the unique id breaks the ties.
+    rows = [(i, 50 if i % 3 == 0 else i % 97) for i in range(3000)]
+    df = spark.createDataFrame(rows, "id int, score int").repartition(6)
+    out = number_rows(df, [F.col("score").desc(), F.col("id")])
+    got = {r.id: r.position for r in out.collect()}
+    ordered = sorted(rows, key=lambda r: (-r[1], r[0]))
+    assert got == {r[0]: i + 1 for i, r in enumerate(ordered)}
+    # Without adaptive coalescing (which merges small partitions), the range
+    # partitioning splits the tied value over several tasks.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sorted_parts = df.orderBy(F.col("score").desc(), F.col("id")).select(F.spark_partition_id().alias("p"))
+        sizes = [r["count"] for r in sorted_parts.groupBy("p").count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert max(sizes) < len(rows) / 2
