@@ -14,6 +14,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from linesight.functions.ip_lookup import register_ip_lookup
 from linesight.operators.range_join import (
     IPV4_MAX,
     UNKNOWN,
@@ -193,3 +194,13 @@ def test_random_rules_match_brute_force_at_every_level(spark, seed):
         if max(a[1], b[1]) <= min(a[2], b[2])
     )
     assert overlaps == want
+
+
+def test_sql_address_function_agrees_with_the_lookup_and_checks_its_size(spark, rules, facts):
+    register_ip_lookup(spark, rules, "ip2province_test")
+    facts.createOrReplaceTempView("ip_facts")
+    via_sql = {r.fact_id: r.p for r in spark.sql("SELECT fact_id, ip2province_test(ip_num) AS p FROM ip_facts").collect()}
+    via_join = {r.fact_id: r.province for r in range_lookup(facts, rules).collect()}
+    assert via_sql == via_join
+    with pytest.raises(ValueError, match="broadcast bound"):
+        register_ip_lookup(spark, rules, "ip2province_small", max_intervals=2)
