@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -46,21 +45,15 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint`` use the folder named by ``spark.checkpoint.dir``.
 
-    On a cluster that folder must be named, on storage every executor can
-    reach; the job fails with a clear message otherwise. Only a local-mode
-    session without the setting (tests, a laptop) gets a fresh folder of its
-    own under the system temp folder.
+    A session that leaves the setting unset gets a folder inside its own
+    warehouse folder, which the driver and the executors share as well.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     named = checkpoint_dir(spark)
     if not named:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                f"set {CHECKPOINT_CONF} to a folder on shared storage before running this job"
-            )
-        named = tempfile.mkdtemp(prefix="linesight-checkpoint-")
+        named = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     spark.sparkContext.setCheckpointDir(named)
     return spark.sparkContext.getCheckpointDir()
 
