@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,3 +45,14 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _downward(links: DataFrame) -> DataFrame:
     """Each link once, from its larger node to its smaller one."""
     return links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
+def local_components(linked: np.ndarray) -> np.ndarray:
+    """The smallest reachable index of each row of a symmetric boolean matrix."""
+    labels = np.arange(len(linked))
+    while True:
+        least = np.minimum(labels, np.where(linked, labels[None, :], len(linked)).min(axis=1, initial=len(linked)))
+        least = least[least]
+        if (least == labels).all():
+            return labels
+        labels = least

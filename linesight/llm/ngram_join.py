@@ -8,12 +8,16 @@ most a quarter of their size, so by the pigeonhole principle they agree in
 many words. The number of words depends on the size band of the set, and
 sets near the upper edge of a band are sketched for the next one as well.
 
-Only a few sketch words of each document need to be looked up. Those held by
-no other document are dropped at once, and a document that shares fewer words
-than a partner would have to share is done. What remains is verified on whole
-shingle sets. Within a large group of near copies each document is compared
-with a few common partners; all pairs are formed only between documents that
-share a sketch word and are still in different groups.
+Only some sketch words of each document need to be looked up at first. Words
+held by no other document are dropped at once, and a document that shares
+fewer words than a partner would have to share is done. The few that are left
+go through the same test with all their sketch words.
+
+What remains is verified on whole shingle sets. Each set is first compared
+with the most widely shared set it meets, its hub, which joins a large group
+of near copies with one comparison for each. Sets that are still apart are
+compared in blocks within their hub's group, and one by one across groups, so
+no list of all pairs of a group is ever made.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linesight.llm.components import connected_components
+from linesight.llm.components import connected_components, local_components
 from linesight.llm.storage import small_ids, stored
 from linesight.llm.word_hashes import mix, shingles
 
@@ -33,6 +37,7 @@ SHINGLE_WORDS = 5
 _FIRST_BAND = 64  # below this size every shingle has a sketch word of its own
 _BAND_FACTOR = 4
 _SHINGLES_PER_WORD = 0.75  # at a band's lower edge; four times that at its upper edge
+_BLOCK_SETS = 200
 _SKETCH = "doc_id long, n_shingles long, node long, need int, keys array<long>"
 
 
@@ -53,8 +58,13 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     # equal sets are one node, so copies cost one row per task from here on
     nodes = stored(linked.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("need").alias("need")), "sets")
 
-    keys = stored(_candidate_keys(linked, nodes), "shared-sketch-words")
-    links = _links(texts, keys, nodes)
+    suspects = _shared_keys(linked, "sketch-words").select("node").distinct().join(nodes, "node")
+    suspects = stored(suspects.select("node", "doc_id"), "suspects")
+    found = texts.join(small_ids(suspects.select("doc_id").distinct()), "doc_id", "left_semi")
+    found = found.mapInArrow(_whole_sketches, "node long, need int, keys array<long>, shingles binary")
+    found = found.join(suspects.select("node"), "node", "left_semi")
+    sets = stored(found.dropDuplicates(["node"]), "shingle-sets")
+    links = _links(stored(_rarest(_shared_keys(sets, "whole-sketches")), "open-sketch-words"), sets)
     groups = connected_components(links)
     labels = groups.join(nodes, "node").select("node", "component", "doc_id")
     least = labels.groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -84,8 +94,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     needs.append(None)
                     keys.append(None)
                     continue
-                digest = mix(found ^ np.uint64(0xA5A5F00D)).sum(dtype=np.uint64)
-                node = int(mix(np.array([digest + np.uint64(len(found))]))[0].astype(np.int64))
+                node = _digest(found)
                 need, words = _sketch_words(found)
                 nodes.append(node)
                 needs.append(need)
@@ -97,12 +106,31 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "n_shingles", "node", "need", "keys"])
 
 
-def _sketch_words(found: np.ndarray) -> tuple[int, np.ndarray]:
-    """The sketch words of a sorted shingle set that a similar set must meet.
+def _whole_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per document with words: set digest, all its sketch words, and the set itself."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 512):
+            sets = [found for found in shingles(batch["text"].slice(at, 512), SHINGLE_WORDS) if len(found)]
+            needs, keys = zip(*(_sketch_words(found, whole=True) for found in sets), strict=True) if sets else ((), ())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([_digest(found) for found in sets], pa.int64()), pa.array(needs, pa.int32()),
+                 pa.array([words.view(np.int64) for words in keys], pa.list_(pa.int64())),
+                 pa.array([found.tobytes() for found in sets], pa.binary())],
+                ["node", "need", "keys", "shingles"])
+
+
+def _digest(found: np.ndarray) -> int:
+    total = mix(found ^ np.uint64(0xA5A5F00D)).sum(dtype=np.uint64)
+    return int(mix(np.array([total + np.uint64(len(found))]))[0].astype(np.int64))
+
+
+def _sketch_words(found: np.ndarray, whole: bool = False) -> tuple[int, np.ndarray]:
+    """The sketch words of a sorted shingle set, and how many a similar set must share.
 
     Of h sketch words, a similar set lacks at most n // 4 (n shingles). So both
     share at least one of their first n // 4 + 1 words in any common order,
-    and at least 1 + m of the first n // 4 + 1 + m.
+    and at least 1 + m of the first n // 4 + 1 + m; of all ``whole`` h words,
+    at least h - n // 4.
     """
     n = len(found)
     band, edge = 0, _FIRST_BAND
@@ -118,91 +146,116 @@ def _sketch_words(found: np.ndarray) -> tuple[int, np.ndarray]:
         else:
             words = mix(found)
         words.sort()
-        spare = max(1, min(len(words) - n // 4, 1 + n // 12))
+        spare = max(1, len(words) - n // 4)
+        if whole:
+            keys.append(words)
+            needs.append(spare)
+            continue
+        spare = min(spare, 1 + n // 12)
         keys.append(words[:n // 4 + spare])
         # a partner may be a fifth smaller and look up fewer spare words
         needs.append(min(spare, 1 + (n - n // 5 - 1) // 12))
     return min(needs), np.concatenate(keys)
 
 
-def _candidate_keys(sketches: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The rarest sketch words through which each set must meet any similar one: (key, node)."""
+def _shared_keys(sketches: DataFrame, purpose: str) -> DataFrame:
+    """Sketch words with more than one holder, of sets that share enough of them.
+
+    Returns (key, node, n_keys, need): the set's number of shared words and
+    the number that a similar set shares at least.
+    """
     of_key = Window.partitionBy("key")
     rows = sketches.where("keys is not null").select(F.explode("keys").alias("key"), "node")
     shared = rows.select("key", "node", F.min("node").over(of_key).alias("lo"), F.max("node").over(of_key).alias("hi"))
-    shared = stored(shared.where("lo <> hi").select("key", "node").distinct(), "sketch-words")
+    shared = stored(shared.where("lo <> hi").select("key", "node").distinct(), purpose)
+    needs = sketches.groupBy("node").agg(F.max("need").alias("need"))
     counts = shared.groupBy("node").agg(F.count(F.lit(1)).alias("n_keys"))
-    able = counts.join(nodes, "node").where("n_keys >= need").select("node", "n_keys", "need")
-    rows = shared.join(able, "node")
-    sized = rows.join(rows.groupBy("key").agg(F.count(F.lit(1)).alias("n_nodes")), "key").where("n_nodes > 1")
+    return shared.join(counts.join(needs, "node").where("n_keys >= need"), "node")
+
+
+def _rarest(shared: DataFrame) -> DataFrame:
+    """The rarest sketch words through which each set must meet any similar one: (key, node, n_nodes)."""
+    sized = shared.join(shared.groupBy("key").agg(F.count(F.lit(1)).alias("n_nodes")), "key").where("n_nodes > 1")
     # words that lost their other holders still count among the n_keys, as the rarest
-    rank = F.row_number().over(Window.partitionBy("node").orderBy("n_nodes", "key"))
-    lost = F.col("n_keys") - F.count(F.lit(1)).over(Window.partitionBy("node"))
-    return sized.withColumn("rank", rank + lost).where("rank <= n_keys - need + 1").select("key", "node")
-
-
-def _links(texts: DataFrame, keys: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Verified links that connect all similar sets: (a, b)."""
-    members = keys.select("node").distinct().join(nodes, "node").select("node", "doc_id")
-    ids = small_ids(members.select("doc_id").distinct())
-    sets = texts.join(ids, "doc_id", "left_semi").mapInArrow(_sets, "node long, shingles binary")
-    sets = sets.join(members.select("node"), "node", "left_semi")
-    sets = stored(sets.groupBy("node").agg(F.first("shingles").alias("shingles")), "shingle-sets")
-
-    links = tested = None
-    groups = keys.select("node", F.col("node").alias("component")).distinct()
-    turn = 0
-    while True:
-        grouped = keys.join(groups, "node")
-        of_key = Window.partitionBy("key")
-        split = grouped.withColumns({"lo": F.min("component").over(of_key), "hi": F.max("component").over(of_key)})
-        split = stored(split.where("lo <> hi").select("key", "node", "component"), "open-sketch-words")
-        if split.isEmpty():
-            break
-        # compare every set with one common partner of the sketch words it shares
-        order = F.struct(F.xxhash64("node", F.lit(turn)).alias("order"), "node", "component")
-        hub = split.groupBy("key").agg(F.min(order).alias("hub"))
-        pairs = split.join(hub, "key").where("component <> hub.component")
-        pairs = pairs.groupBy("node", "hub").agg(F.count(F.lit(1)).alias("n"))
-        pairs = pairs.groupBy("node").agg(F.max_by("hub", F.struct("n", "hub")).alias("hub"))
-        found, tested = _verified(pairs.select("node", F.col("hub.node").alias("other")), sets, tested)
-        last = found.isEmpty()
-        if last:  # then compare all that are still apart
-            other = split.select("key", F.col("node").alias("other"), F.col("component").alias("other_component"))
-            pairs = split.join(other, "key").where("node < other and component <> other_component")
-            found, tested = _verified(pairs.select("node", "other"), sets, tested)
-        links = found if links is None else links.unionByName(found)
-        if last:
-            break
-        joined = connected_components(links)
-        groups = stored(groups.select("node").join(joined, "node", "left").select(
-            "node", F.coalesce("component", "node").alias("component")), "groups")
-        turn += 1
-    return links if links is not None else keys.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, tested: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """Of the pairs not tested before, those that are similar; and all pairs tested so far."""
-    pairs = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-    if tested is not None:
-        pairs = pairs.join(tested, ["a", "b"], "left_anti")
+    of_node = Window.partitionBy("node")
+    lost = F.col("n_keys") - F.count(F.lit(1)).over(of_node)
+    rank = F.row_number().over(of_node.orderBy("n_nodes", "key")) + lost
+    return sized.withColumn("rank", rank).where("rank <= n_keys - need + 1").select("key", "node", "n_nodes")
+
+
+def _links(keys: DataFrame, sets: DataFrame) -> DataFrame:
+    """Verified links that connect all similar sets which share a key: (a, b)."""
+    sets = sets.select("node", "shingles")
+    weight = keys.groupBy("node").agg(F.sum("n_nodes").alias("weight"))
+    heaviest = keys.join(weight, "node").groupBy("key").agg(F.max(F.struct("weight", "node")).alias("hub"))
+    hubs = keys.join(heaviest, "key").groupBy("node").agg(F.max("hub").alias("hub"))
+    hubs = stored(hubs.select("node", F.col("hub.node").alias("hub")), "hubs")
+    links = _verified(hubs.select("node", F.col("hub").alias("other")), sets)
+
+    groups = hubs.join(connected_components(links), "node", "left")
+    groups = stored(groups.select("node", "hub", F.coalesce("component", "node").alias("component")), "groups")
+    links = links.unionByName(_within_hubs(groups, sets))
+
+    one = keys.select("key", "node").join(groups, "node")
+    other = one.select("key", *[F.col(c).alias(f"other_{c}") for c in ("node", "hub", "component")])
+    apart = one.join(other, "key").where("node < other_node and hub <> other_hub and component <> other_component")
+    return links.unionByName(_verified(apart.select("node", F.col("other_node").alias("other")), sets))
+
+
+def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The similar ones among pairs of sets."""
+    pairs = pairs.where("node <> other").select(
+        F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
     both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-    result = stored(both.select("a", "b", F.arrow_udf(_similar, "boolean")("set_a", "set_b").alias("similar")), "pairs")
-    done = result.select("a", "b")
-    return result.where("similar").select("a", "b"), done if tested is None else tested.unionByName(done)
+    return stored(both.where(F.arrow_udf(_similar, "boolean")("set_a", "set_b")).select("a", "b"), "links")
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, 512):
-            nodes, sets = [], []
-            for found in shingles(batch["text"].slice(at, 512), SHINGLE_WORDS):
-                if len(found):
-                    digest = mix(found ^ np.uint64(0xA5A5F00D)).sum(dtype=np.uint64)
-                    nodes.append(int(mix(np.array([digest + np.uint64(len(found))]))[0].astype(np.int64)))
-                    sets.append(found.tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(sets, pa.binary())],
-                                             ["node", "shingles"])
+def _within_hubs(groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links among the sets of each hub that are not yet joined to it.
+
+    They are dealt into blocks, and so are the sets that are joined; every
+    block of the former meets every block. Joined sets need no comparison
+    with each other.
+    """
+    at_hub = groups.select(F.col("node").alias("hub"), F.col("component").alias("hub_component"))
+    members = groups.join(at_hub, "hub").select("node", "hub", (F.col("component") == F.col("hub_component")).alias("joined"))
+    sizes = members.groupBy("hub").agg(
+        F.ceil(F.count_if("joined") / _BLOCK_SETS).alias("n_joined"),
+        F.ceil(F.count_if(~F.col("joined")) / _BLOCK_SETS).alias("n_apart"))
+    members = members.join(sizes.where("n_apart > 0"), "hub")
+    # blocks 0 .. n_apart - 1 hold the sets apart, the others the joined ones
+    block = F.when(F.col("joined"), F.col("n_apart") + F.pmod(F.xxhash64("node"), "n_joined")).otherwise(
+        F.pmod(F.xxhash64("node"), "n_apart"))
+    members = members.withColumn("block", block)
+    every = F.sequence(F.lit(0).cast("long"), F.col("n_apart") + F.col("n_joined") - 1)
+    partners = F.when(F.col("joined"), F.sequence(F.lit(0).cast("long"), F.col("n_apart") - 1)).otherwise(every)
+    met = members.select("node", "hub", "block", F.explode(partners).alias("partner"))
+    met = met.select("node", "hub", F.least("block", "partner").alias("x"), F.greatest("block", "partner").alias("y"))
+    found = met.join(sets, "node").groupBy("hub", "x", "y").applyInArrow(_block_links, "a long, b long")
+    return stored(found, "block-links")
+
+
+def _block_links(block: pa.Table) -> pa.Table:
+    """Links that span the groups of similar sets in one block."""
+    nodes = block["node"].to_numpy()
+    found = [np.frombuffer(s, np.uint64) for s in block["shingles"].to_pylist()]
+    sizes = np.array([len(s) for s in found])
+    rows = np.repeat(np.arange(len(found)), sizes)
+    values, column, holders = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
+    shared = holders > 1
+    rows, column = rows[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+    common = np.zeros((len(found), len(found)), np.float32)
+    order = np.argsort(column, kind="stable")
+    rows, column = rows[order], column[order]
+    for at in range(0, int(shared.sum()), 4096):
+        lo, hi = np.searchsorted(column, (at, at + 4096))
+        held = np.zeros((len(found), 4096), np.float32)
+        held[rows[lo:hi], column[lo:hi] - at] = 1
+        common += held @ held.T
+    common = common.astype(np.int64)
+    labels = local_components(100 * common >= 80 * (sizes[:, None] + sizes[None, :] - common))
+    joined = np.flatnonzero(labels != np.arange(len(labels)))
+    return pa.table({"a": pa.array(nodes[joined]), "b": pa.array(nodes[labels[joined]])})
 
 
 def _similar(left: pa.Array, right: pa.Array) -> pa.Array:
