@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linesight.llm import line_dedup, packing, toxicity
+from linesight.llm import line_dedup, ngram_join, packing, toxicity, url_filter
 from linesight.sources.tables import read_table
 
 
@@ -54,3 +54,20 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     weights = toxicity_model(docs, read_table(spark, folder, "labels"))
     scored = docs.select("doc_id", held_out().alias("held_out"), toxicity.toxicity("text", weights).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Shingle count and near-duplicate group of every document."""
+    return ngram_join.similar_documents(read_table(spark, folder, "documents"))
+
+
+# Hosts and path beginnings, with what becomes of their pages.
+URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
+             ("net", "/es/", "block"), ("net", "/fr/", "block")]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, action string")
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    return url_filter.judge_urls(pages, rules).select("row.page_id", "host", "path", "rule", "verdict")
