@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linesight.llm import line_dedup, ngram_join, packing, toxicity, url_filter
+from linesight.llm import decontamination, line_dedup, ngram_join, packing, toxicity, url_filter
 from linesight.sources.tables import read_table
 
 
@@ -71,3 +71,9 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     rules = spark.createDataFrame(URL_RULES, "host string, path string, action string")
     pages = read_table(spark, folder, "pages").select("page_id", "url")
     return url_filter.judge_urls(pages, rules).select("row.page_id", "host", "path", "rule", "verdict")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and their similarity."""
+    return decontamination.contaminated_documents(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
