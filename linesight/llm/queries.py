@@ -11,7 +11,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linesight.llm import decontamination, line_dedup, ngram_join, packing, toxicity, url_filter
+from linesight.llm import (
+    decontamination,
+    embedding_join,
+    line_dedup,
+    masked_lm,
+    ngram_join,
+    packing,
+    toxicity,
+    url_filter,
+)
 from linesight.sources.tables import read_table
 
 
@@ -77,3 +86,13 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and their similarity."""
     return decontamination.contaminated_documents(
         read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def near_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding."""
+    return embedding_join.near_vectors(read_table(spark, folder, "embeddings"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Masked pseudo-likelihood of every document under a model of all documents."""
+    return masked_lm.score_documents(read_table(spark, folder, "documents"))
