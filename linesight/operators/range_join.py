@@ -30,6 +30,7 @@ from linesight.session import materialize
 UNKNOWN = "未知"
 ADDRESS_BITS = 32
 IPV4_MAX = (1 << ADDRESS_BITS) - 1
+_WIDE_BITS = 61  # block arithmetic on larger numbers would overflow 64 bits
 DEFAULT_SHIFT = 16
 # A bucket holding more intervals than this is cut into finer sub-buckets.
 DEFAULT_BUCKET_TARGET = 64
@@ -347,15 +348,19 @@ def rule_overlaps(rules: DataFrame) -> DataFrame:
     starts are counted once, from the rule with the lower number. Rules that
     only touch (end + 1 = start) do not overlap. Output: (first_rule,
     second_rule, overlap_start, overlap_end), first_rule being the smaller
-    rule_no.
+    rule_no. Numbers above the IPv4 space, up to 2^61 - 1, take part too; only
+    tables that hold some pay for the additional block levels.
     """
-    blocks = aligned_blocks(rules, "start_num", "end_num").select(
+    beyond = not rules.where(F.col("end_num") > IPV4_MAX).isEmpty()
+    bits = _WIDE_BITS if beyond else ADDRESS_BITS
+    domain_max = (1 << bits) - 1
+    blocks = aligned_blocks(rules, "start_num", "end_num", domain_max, bits).select(
         "_level", "_prefix", F.col("rule_no").alias("a_rule"),
         F.col("start_num").alias("a_start"), F.col("end_num").alias("a_end"),
     )
-    starts = rules.where((F.col("start_num") >= 0) & (F.col("start_num") <= IPV4_MAX)).select(
+    starts = rules.where((F.col("start_num") >= 0) & (F.col("start_num") <= domain_max)).select(
         F.col("rule_no").alias("b_rule"), F.col("start_num").alias("b_start"), F.col("end_num").alias("b_end"),
-    ).withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(ADDRESS_BITS)))).withColumn(
+    ).withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(bits)))).withColumn(
         "_prefix", _shr("b_start", "_level")
     )
     later_start = (F.col("a_start") < F.col("b_start")) | (

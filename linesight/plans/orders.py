@@ -21,6 +21,7 @@ from linesight.operators.parsing import order_checks, parse_ip_rules, parse_orde
 from linesight.operators.range_join import UNKNOWN, range_lookup, resolve_rule_intervals
 from linesight.operators.ranking import number_rows, top_k, top_n_per_group
 from linesight.plans.reference_sql import LOCATED_ORDERS, USABLE_RULES, VALID_ORDERS, ipv4_number
+from linesight.session import work_path
 from linesight.sources.tables import read_table
 
 
@@ -87,9 +88,16 @@ def range_lookup_report(spark: SparkSession, folder: str) -> DataFrame:
     return located_orders(spark, folder).select("msg_id", "ip_num", "rule_no", "province", "city")
 
 
+def result_table(report: DataFrame, name: str) -> DataFrame:
+    """Write a report once to a result table in shared storage and return what it holds."""
+    path = work_path(report.sparkSession, name)
+    report.write.parquet(path)
+    return report.sparkSession.read.parquet(path)
+
+
 def province_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    """Revenue per province; the flagship report."""
-    return revenue_by(located_orders(spark, folder), "province")
+    """Revenue per province, as stored in its result table; the flagship report."""
+    return result_table(revenue_by(located_orders(spark, folder), "province"), "province_revenue")
 
 
 def city_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,13 +106,13 @@ def city_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_cities(spark: SparkSession, folder: str) -> DataFrame:
-    """The three highest-revenue cities of each province."""
-    return top_cities_of(located_orders(spark, folder), 3)
+    """The three highest-revenue cities of each province, as stored in their result table."""
+    return result_table(top_cities_of(located_orders(spark, folder), 3), "top_cities")
 
 
 def category_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    """Revenue per category with its position, highest first."""
-    return category_ranking(valid_orders(spark, folder))
+    """Revenue per category with its position, highest first, as stored in its result table."""
+    return result_table(category_ranking(valid_orders(spark, folder)), "category_revenue")
 
 
 def total_revenue(spark: SparkSession, folder: str) -> DataFrame:

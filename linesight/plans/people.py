@@ -9,7 +9,6 @@ from linesight.operators.parsing import parse_people
 from linesight.operators.ranking import number_rows
 from linesight.operators.zip import zip_by_position as zip_frames
 from linesight.session import work_path
-from linesight.sources.files import scan_csv
 from linesight.sources.tables import read_table
 
 
@@ -39,12 +38,14 @@ def scan_people_csv(spark: SparkSession, folder: str, path: str | None = None) -
     """Person lines written as a headerless text file, read back as CSV strings.
 
     Fields after the fourth are dropped; missing or empty fields are NULL and
-    quotes around a whole field are removed.
+    quotes around a whole field are removed. The lines are parsed as text,
+    since the CSV reader would skip blank ones.
     """
     target = path or work_path(spark, "people_csv")
     read_table(spark, folder, "people").select(F.col("line").alias("value")).write.mode("overwrite").text(target)
     schema = "_c0 string, _c1 string, _c2 string, _c3 string"
-    return scan_csv(spark, target, header=False, schema=schema)
+    rows = spark.read.text(target).select(F.from_csv("value", schema).alias("row"))
+    return rows.select("row.*")
 
 
 PARSE_PEOPLE_SQL = r"""WITH pieces AS (SELECT row_no, string_split(line, ',') AS p FROM people)

@@ -3,9 +3,10 @@
 Two kinds of job, kept apart on purpose:
 
 - **per-batch** jobs forget everything between micro-batches. They aggregate
-  inside ``foreachBatch`` and group by the data's own ``batch_no`` column
-  (the epoch only guards against replays), so results do not depend on how
-  the engine cut the stream;
+  inside ``foreachBatch`` by the data's own ``batch_no`` column and store
+  partial sums for each epoch. Their readers (:func:`batch_word_counts`,
+  :func:`batch_province_revenue` and so on) add these up and rank them, so
+  results do not depend on how the engine cut the stream;
 - **running** jobs accumulate from the first batch in Spark's state store
   (``update`` mode, one checkpoint per query) and write totals, never
   increments, so a restart or a replayed batch cannot double-count.
@@ -23,7 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -37,8 +38,9 @@ from linesight.operators.tags import tag_lists
 from linesight.session import materialize
 from linesight.streaming.sinks import (
     BatchFunction,
-    append_once_jdbc,
-    replace_partitions,
+    append_partials_jdbc,
+    read_partials_jdbc,
+    replace_epoch,
     snapshot_table,
     write_totals,
 )
@@ -90,7 +92,7 @@ def consume_orders(messages: DataFrame, out: str, checkpoint: str, trigger: dict
 
 def word_counts_per_batch(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
                           batch_col: str | None = "batch_no") -> StreamingQuery:
-    """(batch, word, counts) of each micro-batch; a replayed batch replaces its output.
+    """Partial (batch, word, counts) of each micro-batch, for :func:`batch_word_counts`.
 
     With ``batch_col=None`` the micro-batch's epoch numbers the batch (for
     sources such as a socket that carry no batch column).
@@ -102,51 +104,71 @@ def word_counts_per_batch(lines: DataFrame, out: str, checkpoint: str, trigger:
         counts = explode_words(keyed, "value", "word", keep=(key,)).groupBy(key, "word").agg(
             F.count(F.lit(1)).alias("counts")
         )
-        replace_partitions(out, [key])(counts, epoch_id)
+        replace_epoch(out, checkpoint)(counts, epoch_id)
 
     return _start(lines, checkpoint, trigger, "append", batch_fn=count)
 
 
+def batch_word_counts(spark: SparkSession, out: str, batch_col: str = "batch_no") -> DataFrame:
+    """(batch, word, counts) over all micro-batches that held a part of the batch."""
+    return spark.read.parquet(out).groupBy(batch_col, "word").agg(F.sum("counts").alias("counts"))
+
+
 def province_revenue_per_batch(order_lines: DataFrame, rules: DataFrame, url: str, table: str,
                                checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """(batch_no, province, total) of each batch, appended once to a database table."""
+    """Partial (batch_no, province, total) of each micro-batch, appended to a database table."""
     orders = located(order_lines, rules)
 
     def totals(batch: DataFrame) -> DataFrame:
         return batch.groupBy("batch_no", "province").agg(money_sum("amount").alias("total"))
 
-    return _start(orders, checkpoint, trigger, "append", batch_fn=_per_batch(totals, append_once_jdbc(url, table)))
+    return _start(orders, checkpoint, trigger, "append", batch_fn=_per_batch(totals, append_partials_jdbc(url, table, checkpoint)))
 
 
 def city_ranking_per_batch(order_lines: DataFrame, rules: DataFrame, url: str, table: str,
                            checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Each batch's city revenue ranked within its province (no cut), appended once."""
+    """Partial city revenue of each micro-batch, for :func:`batch_city_ranking`."""
     orders = located(order_lines, rules)
 
-    def ranked(batch: DataFrame) -> DataFrame:
-        totals = batch.groupBy("batch_no", "province", "city").agg(money_sum("amount").alias("total"))
-        return rank_within_group(totals, ["batch_no", "province"], [F.desc("total"), F.asc("city")])
+    def totals(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("batch_no", "province", "city").agg(money_sum("amount").alias("total"))
 
-    return _start(orders, checkpoint, trigger, "append", batch_fn=_per_batch(ranked, append_once_jdbc(url, table)))
+    return _start(orders, checkpoint, trigger, "append", batch_fn=_per_batch(totals, append_partials_jdbc(url, table, checkpoint)))
 
 
 def category_revenue_per_batch(order_lines: DataFrame, url: str, table: str, checkpoint: str,
                                trigger: dict | None = None) -> StreamingQuery:
-    """Each batch's category revenue with its position, highest first, appended once."""
+    """Partial category revenue of each micro-batch, for :func:`batch_category_ranking`."""
     orders = parse_orders(order_lines)
 
-    def ranked(batch: DataFrame) -> DataFrame:
-        totals = batch.groupBy("batch_no", "category").agg(money_sum("amount").alias("total"))
-        return rank_within_group(totals, ["batch_no"], [F.desc("total"), F.asc("category")], "position")
+    def totals(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("batch_no", "category").agg(money_sum("amount").alias("total"))
+
+    return _start(orders, checkpoint, trigger, "append", batch_fn=_per_batch(totals, append_partials_jdbc(url, table, checkpoint)))
+
+
+def batch_province_revenue(spark: SparkSession, url: str, table: str) -> DataFrame:
+    """(batch_no, province, total) of every stored batch."""
+    return read_partials_jdbc(spark, url, table, ["batch_no", "province"], "total")
+
+
+def batch_city_ranking(spark: SparkSession, url: str, table: str) -> DataFrame:
+    """Each batch's city revenue ranked within its province (no cut)."""
+    totals = read_partials_jdbc(spark, url, table, ["batch_no", "province", "city"], "total")
+    return rank_within_group(totals, ["batch_no", "province"], [F.desc("total"), F.asc("city")])
+
 
-    return _start(orders, checkpoint, trigger, "append", batch_fn=_per_batch(ranked, append_once_jdbc(url, table)))
+def batch_category_ranking(spark: SparkSession, url: str, table: str) -> DataFrame:
+    """Each batch's category revenue with its position, highest first."""
+    totals = read_partials_jdbc(spark, url, table, ["batch_no", "category"], "total")
+    return rank_within_group(totals, ["batch_no"], [F.desc("total"), F.asc("category")], "position")
 
 
 def tag_purchases_stream(order_lines: DataFrame, tags: DataFrame, out: str, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
     """Each arriving purchase with its product's tags, from a tag snapshot taken at start."""
     lists = materialize(tag_lists(tags))
-    tagged = parse_orders(order_lines).join(F.broadcast(lists), "product", "left")
+    tagged = parse_orders(order_lines).join(lists, "product", "left")
     rows = tagged.select("msg_id", "batch_no", "user_id", "product", "tags")
     return _start(rows, checkpoint, trigger, "append", path=out)
 

@@ -69,7 +69,7 @@ def test_frequent_words_bounds(spark, tables):
         assert true <= estimate <= true + 0.0005 * n
 
 
-def _brute_force_recommendations(folder, per_user=5, per_tag=10):
+def _brute_force_recommendations(folder, per_user=5):
     bought = Counter(
         (u, p) for u, p in duckdb_rows(f"WITH {VALID_ORDERS} SELECT user_id, product FROM valid_orders", folder)
     )
@@ -88,12 +88,11 @@ def _brute_force_recommendations(folder, per_user=5, per_tag=10):
     for product, tag in pairs:
         if product in popularity:
             products_of_tag[tag].append(product)
-    tag_top = {t: sorted(ps, key=lambda p: (-popularity[p], p))[:per_tag] for t, ps in products_of_tag.items()}
+    ranked = {t: sorted(ps, key=lambda p: (-popularity[p], p)) for t, ps in products_of_tag.items()}
     score = Counter()
     for (user, tag), value in interest.items():
-        for product in tag_top.get(tag, ()):
-            if (user, product) not in bought:
-                score[(user, product)] += value
+        for product in [p for p in ranked.get(tag, ()) if (user, p) not in bought][:per_user]:
+            score[(user, product)] += value
     by_user = defaultdict(list)
     for (user, product), value in score.items():
         by_user[user].append((product, value))
@@ -111,9 +110,18 @@ def test_recommendations_follow_their_rules(spark, tables):
     assert got == _brute_force_recommendations(folder)
 
 
+def test_owners_of_a_tags_top_products_still_get_recommendations(spark):
+    # Made-up purchases: product p00 is the most bought one, p19 the least.
+    orders = [(f"u{k}", f"p{p:02d}") for p in range(20) for k in range(40 - p)] + [("fan", f"p{p:02d}") for p in range(10)]
+    tags = spark.createDataFrame([(f"p{p:02d}", "t") for p in range(20)], "product string, tag string")
+    got = tagging.recommend_products(spark.createDataFrame(orders, "user_id string, product string"), tags)
+    mine = got.where("user_id = 'fan'").orderBy("rank_no").select("product").collect()
+    assert [r[0] for r in mine] == ["p10", "p11", "p12", "p13", "p14"]
+
+
 def test_people_csv_scan_matches_a_csv_reader(spark):
     # Made-up person lines, including empty, short, long and quoted ones.
-    lines = ["1,ann,30,9.5", "2,,41,", '3,"bo b",22,7', "4,cy", "5,dee,19,8.0,extra,fields", ",,,"]
+    lines = ["1,ann,30,9.5", "2,,41,", '3,"bo b",22,7', "4,cy", "5,dee,19,8.0,extra,fields", ",,,", ""]
     folder = tempfile.mkdtemp(prefix="people-")
     pq.write_table(pa.table({"row_no": list(range(len(lines))), "line": lines}), os.path.join(folder, "people.parquet"))
     got = sorted((tuple(r) for r in people.scan_people_csv(spark, folder).collect()), key=repr)

@@ -158,3 +158,8 @@ def test_render_times_with_the_true_weekday(spark):
     ).first()
     assert row.log == "05/Mar/2026:14:03:09"
     assert row.zh == "2026年03月05日,星期四,14:03:09"
+
+
+def test_white_space_around_course_urls_is_dropped(spark):
+    urls = spark.createDataFrame([("\t http://bigdata.learnhub.example/ann\t\r",)], "u string")
+    assert tuple(urls.select(*course_subject_teacher("u")).first()) == ("bigdata", "ann")

@@ -24,7 +24,7 @@ def folder():
 
 
 def test_range_lookup_is_a_hash_join_and_prunes_the_scan(spark, folder):
-    report = orders.province_revenue(spark, folder)
+    report = orders.revenue_by(orders.located_orders(spark, folder), "province")
     plan = _plan(report)
     assert "NestedLoopJoin" not in plan
     assert "BroadcastHashJoin" in plan
@@ -40,7 +40,7 @@ def test_top_k_takes_ordered(spark, folder):
 
 
 @pytest.mark.parametrize("report", [
-    orders.province_revenue, orders.geomean_by_category, traffic.province_hits, pages.teacher_hits,
+    orders.city_revenue, orders.geomean_by_category, traffic.province_hits, pages.teacher_hits,
     words.word_count, people.people_sort,
 ])
 def test_reports_run_without_python(spark, folder, report):

@@ -112,10 +112,9 @@ def test_strict_join_excludes_endpoints_and_keeps_every_rule(spark, rules, facts
 
 
 def test_overlaps_list_each_overlapping_pair_once(spark, rules):
-    in_space = [r for r in RULES if r[1] <= IPV4_MAX]
     want = sorted(
         (a[0], b[0], max(a[1], b[1]), min(a[2], b[2]))
-        for i, a in enumerate(in_space) for b in in_space[i + 1:]
+        for i, a in enumerate(RULES) for b in RULES[i + 1:]
         if max(a[1], b[1]) <= min(a[2], b[2])
     )
     want = sorted((min(p[0], p[1]), max(p[0], p[1]), p[2], p[3]) for p in want)
@@ -123,6 +122,12 @@ def test_overlaps_list_each_overlapping_pair_once(spark, rules):
     assert got == want
 
 
+def test_overlaps_above_the_address_space_are_listed(spark):
+    rows = [(1, 2**32 + 5, 2**32 + 9, "a", "b"), (2, 2**32 + 9, 2**40, "a", "b"), (3, 2**40 + 1, 2**41, "a", "b"), (4, 1, 2, "a", "b")]
+    rules = spark.createDataFrame(rows, "rule_no long, start_num long, end_num long, province string, city string")
+    assert [tuple(r) for r in rule_overlaps(rules).collect()] == [(1, 2, 2**32 + 9, 2**32 + 9)]
+
+
 def test_lookup_plan_does_not_shuffle_the_facts_when_rules_are_small(spark, rules, facts):
     out = range_lookup(facts.where(F.col("ip_num").isNotNull()), rules, shift=4)
     plan = out._jdf.queryExecution().executedPlan().toString()
