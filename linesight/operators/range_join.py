@@ -96,7 +96,7 @@ def aligned_blocks(ranges: DataFrame, start: str, end: str, domain_max: int = IP
     return kept.drop("_s", "_e", "_first", "_last", "_pfirst", "_plast")
 
 
-def _holding_rules(rules: DataFrame, shift: int, domain_max: int) -> DataFrame:
+def _holding_rules(rules: DataFrame, shift: int, domain_max: int, best: Column | None = None) -> DataFrame:
     """(lo, hi, bucket) elementary intervals joined with every rule that holds them.
 
     Boundaries are every rule start, every rule end + 1 and the first address
@@ -106,7 +106,9 @@ def _holding_rules(rules: DataFrame, shift: int, domain_max: int) -> DataFrame:
     addresses of an elementary interval are held by the same rules, so the
     rules holding its first address hold all of it. Those are found through
     :func:`aligned_blocks`: an equi-join that forms only the (interval, rule)
-    pairs that really hold, never every pair sharing a bucket.
+    pairs that really hold, never every pair sharing a bucket. With ``best``,
+    an aggregate that picks a rule, each block keeps only that rule as ``w``,
+    so an interval meets at most one rule per block level.
     """
     usable = rules.select("rule_no", "start_num", "end_num", "province", "city").where(
         (F.col("start_num") <= domain_max) & (F.col("end_num") >= 0) & (F.col("start_num") <= F.col("end_num"))
@@ -117,17 +119,19 @@ def _holding_rules(rules: DataFrame, shift: int, domain_max: int) -> DataFrame:
         .union(usable.select((F.col("end_num") + 1).alias("lo")))
         .union(rule_buckets.select(F.shiftleft("_bucket", shift).alias("lo")))
         .where((F.col("lo") >= 0) & (F.col("lo") <= domain_max))
+        .distinct()
         .withColumn("bucket", F.shiftright("lo", shift))
     )
-    # Repeated boundaries get hi < lo from lead() and drop out; the last
-    # copy reaches the next distinct boundary or the end of the bucket.
+    # An interval reaches to the next boundary or the end of the bucket.
     following = F.lead("lo").over(Window.partitionBy("bucket").orderBy("lo"))
     bucket_end = F.shiftleft(F.col("bucket") + 1, shift)
-    intervals = points.withColumn("hi", F.coalesce(following, bucket_end) - 1).where(F.col("hi") >= F.col("lo"))
+    intervals = points.withColumn("hi", F.coalesce(following, bucket_end) - 1)
     starts = intervals.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(ADDRESS_BITS)))).withColumn(
         "_prefix", _shr("lo", "_level")
     )
     blocks = aligned_blocks(usable, "start_num", "end_num", domain_max)
+    if best is not None:
+        blocks = blocks.groupBy("_level", "_prefix").agg(best.alias("w"))
     return starts.join(blocks, ["_level", "_prefix"])
 
 
@@ -142,7 +146,8 @@ def resolve_rule_intervals(rules: DataFrame, shift: int = DEFAULT_SHIFT,
     best = F.min(F.struct(
         (-F.col("start_num")).alias("neg_start"), "rule_no", "province", "city",
     ))
-    winners = _holding_rules(rules, shift, domain_max).groupBy("lo", "hi", "bucket").agg(best.alias("w"))
+    held = _holding_rules(rules, shift, domain_max, best)
+    winners = held.groupBy("lo", "hi", "bucket").agg(F.min("w").alias("w"))
     return winners.select("lo", "hi", "bucket", "w.rule_no", "w.province", "w.city")
 
 

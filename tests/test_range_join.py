@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linesight.functions.ip_lookup import register_ip_lookup
+from linesight.operators import range_join
 from linesight.operators.range_join import (
     IPV4_MAX,
     UNKNOWN,
@@ -122,6 +123,17 @@ def test_overlaps_list_each_overlapping_pair_once(spark, rules):
     assert got == want
 
 
+def test_nested_rules_do_not_multiply_the_intervals(spark):
+    rows = [(k, k, 2000 - k, f"p{k}", "") for k in range(400)]
+    rules = spark.createDataFrame(rows, "rule_no long, start_num long, end_num long, province string, city string")
+    best = F.min(F.struct((-F.col("start_num")).alias("neg_start"), "rule_no", "province", "city"))
+    pairs = range_join._holding_rules(rules, 16, IPV4_MAX, best)
+    assert pairs.groupBy("lo").count().agg(F.max("count")).first()[0] <= 33
+    winners = {(r.lo, r.hi): r.rule_no for r in range_join.resolve_rule_intervals(rules).collect()}
+    assert all(rule == max(k for k, start, end, *_ in rows if start <= lo and hi <= end) for (lo, hi), rule in winners.items())
+    assert len(winners) == 799
+
+
 def test_overlaps_above_the_address_space_are_listed(spark):
     rows = [(1, 2**32 + 5, 2**32 + 9, "a", "b"), (2, 2**32 + 9, 2**40, "a", "b"), (3, 2**40 + 1, 2**41, "a", "b"), (4, 1, 2, "a", "b")]
     rules = spark.createDataFrame(rows, "rule_no long, start_num long, end_num long, province string, city string")
