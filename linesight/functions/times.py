@@ -66,6 +66,11 @@ def local_date(instant: Column | str, offset: str = DEFAULT_OFFSET) -> Column:
     return F.to_date(local_wall_clock(F.unix_millis(_c(instant)), offset))
 
 
+def local_hour(instant: Column | str, offset: str = DEFAULT_OFFSET) -> Column:
+    """Hour of the day, 0 to 23, of an instant at the offset."""
+    return F.hour(local_wall_clock(F.unix_millis(_c(instant)), offset))
+
+
 def render_log_style(epoch_ms: Column | str, offset: str = DEFAULT_OFFSET) -> Column:
     """Epoch milliseconds as 'dd/MMM/yyyy:HH:mm:ss' local time."""
     return F.date_format(local_wall_clock(epoch_ms, offset), LOG_PATTERN)
