@@ -13,11 +13,12 @@ held by no other document are dropped at once, and a document that shares
 fewer words than a partner would have to share is done. The few that are left
 go through the same test with all their sketch words.
 
-What remains is verified on whole shingle sets. Each set is first compared
-with the most widely shared set it meets, its hub, which joins a large group
-of near copies with one comparison for each. Sets that are still apart are
-compared in blocks within their hub's group, and one by one across groups, so
-no list of all pairs of a group is ever made.
+What remains is verified on whole shingle sets. Each sketch word has a hub, the
+most widely shared set that holds it. Each set is first compared with the
+greatest hub it meets, which joins a large group of near copies with one
+comparison for each. Sets that are still apart are compared one by one where
+they share a word that few sets hold, and in blocks within each hub's group
+where many do, so no list of all pairs of a group is ever made.
 """
 
 from __future__ import annotations
@@ -38,6 +39,7 @@ _FIRST_BAND = 64  # below this size every shingle has a sketch word of its own
 _BAND_FACTOR = 4
 _SHINGLES_PER_WORD = 0.75  # at a band's lower edge; four times that at its upper edge
 _BLOCK_SETS = 200
+_FEW_HOLDERS = 8  # sets that share a sketch word with so few others are compared one by one
 _SKETCH = "doc_id long, n_shingles long, node long, need int, keys array<long>"
 
 
@@ -188,17 +190,19 @@ def _links(keys: DataFrame, sets: DataFrame) -> DataFrame:
     sets = sets.select("node", "shingles")
     weight = keys.groupBy("node").agg(F.sum("n_nodes").alias("weight"))
     heaviest = keys.join(weight, "node").groupBy("key").agg(F.max(F.struct("weight", "node")).alias("hub"))
-    hubs = keys.join(heaviest, "key").groupBy("node").agg(F.max("hub").alias("hub"))
-    hubs = stored(hubs.select("node", F.col("hub.node").alias("hub")), "hubs")
-    links = _verified(hubs.select("node", F.col("hub").alias("other")), sets)
-
-    groups = hubs.join(connected_components(links), "node", "left")
-    groups = stored(groups.select("node", "hub", F.coalesce("component", "node").alias("component")), "groups")
-    links = links.unionByName(_within_hubs(groups, sets))
-
-    one = keys.select("key", "node").join(groups, "node")
-    other = one.select("key", *[F.col(c).alias(f"other_{c}") for c in ("node", "hub", "component")])
-    apart = one.join(other, "key").where("node < other_node and hub <> other_hub and component <> other_component")
+    met = keys.join(heaviest, "key").groupBy("node", "hub").agg(F.max("n_nodes").alias("n_nodes"))
+    met = stored(met, "met-hubs")
+    hubs = met.groupBy("node").agg(F.max("hub").alias("hub"))
+    links = _verified(hubs.select("node", F.col("hub.node").alias("other")), sets)
+    groups = met.select("node").distinct().join(connected_components(links), "node", "left")
+    groups = stored(groups.select("node", F.coalesce("component", "node").alias("component")), "groups")
+
+    common = met.where(F.col("n_nodes") > _FEW_HOLDERS).select("node", F.col("hub.node").alias("hub"))
+    links = links.unionByName(_within_hubs(common, groups, sets))
+
+    one = keys.where(F.col("n_nodes") <= _FEW_HOLDERS).select("key", "node").join(groups, "node")
+    other = one.select("key", *[F.col(c).alias(f"other_{c}") for c in ("node", "component")])
+    apart = one.join(other, "key").where("node < other_node and component <> other_component")
     return links.unionByName(_verified(apart.select("node", F.col("other_node").alias("other")), sets))
 
 
@@ -210,15 +214,16 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return stored(both.where(F.arrow_udf(_similar, "boolean")("set_a", "set_b")).select("a", "b"), "links")
 
 
-def _within_hubs(groups: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links among the sets of each hub that are not yet joined to it.
+def _within_hubs(met: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links among the sets that met a hub and are not yet joined to it.
 
     They are dealt into blocks, and so are the sets that are joined; every
     block of the former meets every block. Joined sets need no comparison
     with each other.
     """
     at_hub = groups.select(F.col("node").alias("hub"), F.col("component").alias("hub_component"))
-    members = groups.join(at_hub, "hub").select("node", "hub", (F.col("component") == F.col("hub_component")).alias("joined"))
+    joined = (F.col("component") == F.col("hub_component")).alias("joined")
+    members = met.join(groups, "node").join(at_hub, "hub").select("node", "hub", joined)
     sizes = members.groupBy("hub").agg(
         F.ceil(F.count_if("joined") / _BLOCK_SETS).alias("n_joined"),
         F.ceil(F.count_if(~F.col("joined")) / _BLOCK_SETS).alias("n_apart"))
