@@ -1,54 +1,12 @@
-"""Frequent items with bounded memory: mergeable Misra-Gries summaries.
-
-Each task reads its share of the items in Arrow batches and keeps at most
-``k`` counters. A batch's exact counts are merged into the counters; when
-more than ``k`` remain, the (k+1)-th largest count is subtracted from all of
-them and the non-positive ones are dropped. Every subtraction of ``s``
-removes at least ``s * (k + 1)`` from the counter mass, so the total
-subtracted in a task, ``D_task``, is at most ``N_task / (k + 1)``.
-
-The per-task summaries (at most ``k`` rows each) are summed per item with a
-normal aggregation. For every item, ``true - D <= summed <= true`` with
-``D = sum(D_task) <= N / (k + 1)``, so ``summed + D`` lies between the true
-count and the true count plus ``N / (k + 1)``.
-"""
+"""Frequent items with bounded memory, through Spark's own frequent-items sketch."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linesight.session import materialize
-
-_SUMMARY_SCHEMA = "item string, count bigint, kind string"
-
-
-def _summarize(k: int, column: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        seen = 0
-        subtracted = 0
-        for batch in batches:
-            items = batch[column]
-            seen += len(items)
-            merged = counters.add(items.value_counts(dropna=False), fill_value=0).astype("int64")
-            if len(merged) > k:
-                cut = int(np.partition(merged.to_numpy(), len(merged) - k - 1)[len(merged) - k - 1])
-                merged = merged - cut
-                merged = merged[merged > 0]
-                subtracted += cut
-            counters = merged
-        out = pd.DataFrame({"item": counters.index.astype(object), "count": counters.to_numpy(dtype="int64"),
-                            "kind": "item"})
-        totals = pd.DataFrame({"item": [None, None], "count": [seen, subtracted], "kind": ["seen", "subtracted"]})
-        yield pd.concat([out, totals], ignore_index=True)
-
-    return run
-
 
 def frequent_items(items: DataFrame, column: str, support: float, error: float) -> DataFrame:
     """Items whose count may reach ``support * N``, with upper-bound estimates.
@@ -56,20 +14,16 @@ def frequent_items(items: DataFrame, column: str, support: float, error: float)
     Guarantees, with N the number of rows: every item with a true count of at
     least ``support * N`` is returned; no item below ``(support - error) * N``
     is; each estimate lies in [true, true + error * N]. Memory per task is
-    ``ceil(1 / error)`` counters, independent of the number of distinct items.
+    proportional to ``1 / error``, whatever the number of distinct items.
     Returns (item, estimate).
     """
     if not 0 < error < support <= 1:
         raise ValueError("need 0 < error < support <= 1")
-    k = int(np.ceil(1.0 / error))
-    # At most k + 2 rows per task; stored once so both uses read one result.
-    summaries = materialize(items.select(F.col(column).cast("string").alias(column)).mapInPandas(
-        _summarize(k, column), _SUMMARY_SCHEMA
-    ))
-    totals = summaries.where(F.col("kind") != "item").groupBy("kind").agg(F.sum("count").alias("n")).collect()
-    by_kind = {row["kind"]: int(row["n"] or 0) for row in totals}
-    seen, slack = by_kind.get("seen", 0), by_kind.get("subtracted", 0)
-    estimates = summaries.where(F.col("kind") == "item").groupBy("item").agg(
-        (F.sum("count") + F.lit(slack)).alias("estimate")
-    )
-    return estimates.where(F.col("estimate") >= F.lit(support * seen))
+    # A sketch of m slots, three quarters of them used, is off by at most 3.5 / m
+    # of all rows. Half the allowed error keeps every frequent item above its noise.
+    tracked = math.ceil(0.75 * 3.5 / (error / 2))
+    most = min(tracked, math.ceil(1 / (support - error)))
+    top = F.call_function("approx_top_k", F.col(column).cast("string"), F.lit(most), F.lit(tracked))
+    found = items.agg(top.alias("top"), F.count(F.lit(1)).alias("seen"))
+    found = found.select("seen", F.inline("top").alias("item", "estimate"))
+    return found.where(F.col("estimate") >= support * F.col("seen")).select("item", "estimate")

@@ -335,12 +335,33 @@ def range_join_strict(facts: DataFrame, rules: DataFrame, key: str = "ip_num",
     an output row. The interval rows are counted before the broadcast,
     since overlaps can multiply them beyond any bound from the rule count.
     """
-    inside = rules.select(
+    inside = _inside(rules)
+    return _keyed_join(facts, holder_intervals(inside, shift), inside, key, "inner", shift, broadcast_rows,
+                       False, bucket_target, bounded=False)
+
+
+def count_strict_matches(facts: DataFrame, rules: DataFrame, key: str = "ip_num",
+                         shift: int = DEFAULT_SHIFT,
+                         broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
+                         bucket_target: int = DEFAULT_BUCKET_TARGET) -> DataFrame:
+    """Facts with each province that holds them strictly, and by how many rules (``n_rules``).
+
+    The sums equal the row counts of :func:`range_join_strict`, but a fact
+    yields one row per province, however many of its rules overlap.
+    """
+    inside = _inside(rules)
+    held = holder_intervals(inside, shift).groupBy("lo", "hi", "bucket", "province").agg(
+        F.count(F.lit(1)).alias("n_rules")
+    )
+    return _keyed_join(facts, held, inside, key, "inner", shift, broadcast_rows, False, bucket_target, bounded=False)
+
+
+def _inside(rules: DataFrame) -> DataFrame:
+    """Rules without their first and last address."""
+    return rules.select(
         "rule_no", (F.col("start_num") + 1).alias("start_num"), (F.col("end_num") - 1).alias("end_num"),
         "province", "city",
     )
-    return _keyed_join(facts, holder_intervals(inside, shift), inside, key, "inner", shift, broadcast_rows,
-                       False, bucket_target, bounded=False)
 
 
 def rule_overlaps(rules: DataFrame) -> DataFrame:

@@ -149,9 +149,11 @@ def geomean_by_category(spark: SparkSession, folder: str) -> DataFrame:
 GEOMEAN_BY_PROVINCE_SQL = """
 SELECT province, geomean_weighted(amount, copies) AS geomean
 FROM (
-  SELECT province, CAST(amount AS DOUBLE) AS amount, count(*) AS copies
-  FROM located_orders
-  GROUP BY province, CAST(amount AS DOUBLE)
+  SELECT province, count(*) AS copies,
+         CASE WHEN count(*) = 1 OR sign(amount) = 0 THEN max(amount)
+              ELSE sign(amount) * exp(avg(ln(abs(amount)))) END AS amount
+  FROM (SELECT province, CAST(amount AS DOUBLE) AS amount FROM located_orders) amounts
+  GROUP BY province, sign(amount)
 ) compacted
 GROUP BY province
 """
@@ -160,8 +162,9 @@ GROUP BY province
 def geomean_sql(spark: SparkSession, folder: str) -> DataFrame:
     """Per-province geometric mean through the SQL-registered aggregate.
 
-    The statement first compacts rows to (amount, copies) with a native
-    GROUP BY, so the Python aggregate sees distinct amounts, not raw rows.
+    The statement first replaces the positive and the negative amounts of a
+    province by their own geometric means with a native GROUP BY, so the
+    Python aggregate sees at most three rows per province.
     """
     from linesight.functions.geomean import register_geomean
 

@@ -8,8 +8,9 @@ Two kinds of job, kept apart on purpose:
   :func:`batch_province_revenue` and so on) add these up and rank them, so
   results do not depend on how the engine cut the stream;
 - **running** jobs accumulate from the first batch in Spark's state store
-  (``update`` mode, one checkpoint per query) and write totals, never
-  increments, so a restart or a replayed batch cannot double-count.
+  (``complete`` mode, one checkpoint per query) and replace their table with
+  the current totals, one row per key, so a restart or a replayed batch
+  cannot double-count.
 
 Every job takes a streaming DataFrame (files, a queue or a socket, see
 :mod:`linesight.streaming.sources`), reuses the batch parsers and joins, and
@@ -42,7 +43,6 @@ from linesight.streaming.sinks import (
     read_partials_jdbc,
     replace_epoch,
     snapshot_table,
-    write_totals,
 )
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -188,7 +188,7 @@ def running_word_counts(lines: DataFrame, out: str, checkpoint: str, trigger: di
 def running_total(order_lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Total revenue since the start, under key 'INCOME'."""
     totals = parse_orders(order_lines).groupBy(F.lit("INCOME").alias("key")).agg(money_sum("amount").alias("total"))
-    return _start(totals, checkpoint, trigger, "update", batch_fn=write_totals(out))
+    return _start(totals, checkpoint, trigger, "complete", batch_fn=snapshot_table(out))
 
 
 def running_by(order_lines: DataFrame, key: str, out: str, checkpoint: str, trigger: dict | None = None,
@@ -196,7 +196,7 @@ def running_by(order_lines: DataFrame, key: str, out: str, checkpoint: str, trig
     """Revenue since the start per ``key`` ('category', or 'province' given rules)."""
     orders = located(order_lines, rules) if rules is not None else parse_orders(order_lines)
     totals = orders.groupBy(key).agg(money_sum("amount").alias("total"))
-    return _start(totals, checkpoint, trigger, "update", batch_fn=write_totals(out))
+    return _start(totals, checkpoint, trigger, "complete", batch_fn=snapshot_table(out))
 
 
 def order_counters(order_lines: DataFrame, rules: DataFrame, out: str, checkpoint: str,
@@ -215,7 +215,7 @@ def order_counters(order_lines: DataFrame, rules: DataFrame, out: str, checkpoin
     totals = keyed.groupBy(F.col("k.metric").alias("metric"), F.col("k.key").alias("key")).agg(
         money_sum("amount").alias("value")
     )
-    return _start(totals, checkpoint, trigger, "update", batch_fn=write_totals(out))
+    return _start(totals, checkpoint, trigger, "complete", batch_fn=snapshot_table(out))
 
 
 def await_all(*queries: StreamingQuery) -> None:
