@@ -15,9 +15,11 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,9 +30,15 @@ SEQUENCE_TOKENS = 2048
 END_ID = 0
 _CACHE_ENTRIES = 1_000_000
 _FIT_STEPS = 300
-# Where a space meets other white space, or ends the text, the tokenizer looks
-# past the space; elsewhere each space starts a new token.
-_JOINED_SPACE = re.compile(r" (\s|$)")
+_PART_BYTES = 8_000_000  # text encoded at once
+_LONG_WORD = 40  # characters; such words are not remembered
+# A space before a visible character always starts a new token.
+_WORD_SPACE = re.compile(r" (?=\S)")
+_JOINED_SPACE = r" ([\x09-\x0D\x1C-\x20\x{85}\p{Z}]|$)"  # any other space (RE2)
+# Latin letters, then ASCII marks other than the apostrophe: two parts to a tokenizer.
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]{1,39})([!-&(-/:-@]{0,39})")
+# Byte-level vocabularies write bytes that do not print as the letters from U+0100 on.
+_BYTE_LETTERS = {byte: chr(256 + n) for n, byte in enumerate([*range(33), *range(127, 161), 173])}
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS,
@@ -39,7 +47,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOK
 
     ``docs`` has ``doc_id`` and ``text`` (null: empty); other columns are
     ignored, and repeated rows are packed once each. ``tokenizer`` is the path
-    of a tokenizer file on every machine. A document is its token ids and an
+    of a byte-level tokenizer file on every machine. A document is its token ids and an
     end mark. Only documents longer than ``capacity`` are cut, into full pieces
     behind a first piece that takes the rest.
 
@@ -161,33 +169,73 @@ class Placement:
 
 @lru_cache(maxsize=2)
 def _encoder(path: str):
-    """A function from a list of texts to their ids, as little-endian 32-bit bytes."""
+    """A function from an array of texts to their ids, as little-endian 32-bit bytes.
+
+    Texts are cut where a space opens a new token, and each word is encoded
+    once. Most of the time of encoding a new word goes to finding its parts,
+    so words of letters and closing marks go straight to the merge rules.
+    """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    known: dict[str, bytes] = {}
+    merge = tokenizer.model.tokenize
+    known: dict[str, bytes] = {}  # ids of a word behind a space
+
+    def alone(texts: list[str]) -> list[bytes]:
+        return [array("I", found.ids).tobytes() for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    @lru_cache(maxsize=_CACHE_ENTRIES // 2)
+    def part(text: str) -> bytes:
+        if text.isascii():  # letters and marks, of which only the space is written otherwise
+            text = text.replace(" ", _BYTE_LETTERS[32])
+        else:
+            text = text.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        return array("I", [token.id for token in merge(text)]).tobytes()
+
+    def learn(new: set[str]) -> None:
+        others = []
+        for word in new:
+            if found := _PLAIN_WORD.fullmatch(word):
+                letters, marks = found.groups()
+                known[word] = part(" " + letters) + part(marks) if marks else part(" " + letters)
+            else:
+                others.append(word)
+        known.update(zip(others, alone([" " + word for word in others]), strict=True))
 
-    def encode(texts: list[str]) -> list[bytes]:
+    def encode(texts: pa.StringArray) -> list[bytes]:
         if len(known) > _CACHE_ENTRIES:
             known.clear()
-        split = []
-        for text in texts:
-            if _JOINED_SPACE.search(text):
-                split.append([text])
-            else:
-                first, *rest = text.split(" ")
-                split.append([first, *[" " + word for word in rest]])
-        local = {}
-        new = list({word for words in split for word in words if word not in known})
-        for word, found in zip(new, tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            ids = array("I", found.ids).tobytes()
-            (known if len(word) < 40 else local)[word] = ids
-        return [b"".join([known.get(w) or local.get(w, b"") for w in words]) for words in split]
+        if pc.any(pc.match_substring_regex(texts, _JOINED_SPACE)).as_py():
+            split = pa.array([_WORD_SPACE.split(text) for text in texts.to_pylist()], pa.list_(pa.string()))
+        else:
+            split = pc.split_pattern(texts, " ")
+        first, words = split.offsets.to_numpy(), split.flatten()
+        openings = alone(words.take(pa.array(first[:-1])).to_pylist())
+        words = words.dictionary_encode()
+        names = words.dictionary.to_numpy(zero_copy_only=False).tolist()  # faster than to_pylist
+        codes = words.indices.to_numpy().copy()
+        new = set(names).difference(known)
+        learn(new)
+        values = [*map(known.__getitem__, names), *openings]
+        codes[first[:-1]] = np.arange(len(names), len(values))
+        for word in new:
+            if len(word) >= _LONG_WORD:
+                del known[word]
+        ids = pa.array(values, pa.large_binary()).take(pa.array(codes))
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), pa.scalar(b"", pa.large_binary())).to_pylist()
 
     return encode
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Runs of rows with a bounded size of text, or single longer ones."""
+    sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
+    part = np.cumsum(sizes) // _PART_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+    return (batch.slice(lo, hi - lo) for lo, hi in pairwise(cuts) if hi > lo)
+
+
 def _pieces(path: str, capacity: int, keep_ids: bool):
     end = END_ID.to_bytes(4, "little")
 
@@ -196,10 +244,9 @@ def _pieces(path: str, capacity: int, keep_ids: bool):
         task = TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
+            for part in _parts(batch):
                 rows = []
-                for doc_id, ids in zip(part["doc_id"].to_pylist(), encode(part["text"].to_pylist()), strict=True):
+                for doc_id, ids in zip(part["doc_id"].to_pylist(), encode(part["text"]), strict=True):
                     ids += end
                     total = len(ids) // 4
                     start, piece = 0, 0
