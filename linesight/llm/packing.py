@@ -28,9 +28,9 @@ from linesight.llm.storage import stored
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
-_CACHE_ENTRIES = 1_000_000
+_CACHE_ENTRIES = 600_000
 _FIT_STEPS = 300
-_PART_BYTES = 8_000_000  # text encoded at once
+_PART_BYTES = 4_000_000  # text encoded at once
 _LONG_WORD = 40  # characters; such words are not remembered
 # A space before a visible character always starts a new token.
 _WORD_SPACE = re.compile(r" (?=\S)")
@@ -168,24 +168,31 @@ class Placement:
 
 
 @lru_cache(maxsize=2)
+def _tokenizer(path: str):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+    return tokenizer
+
+
 def _encoder(path: str):
     """A function from an array of texts to their ids, as little-endian 32-bit bytes.
 
     Texts are cut where a space opens a new token, and each word is encoded
     once. Most of the time of encoding a new word goes to finding its parts,
-    so words of letters and closing marks go straight to the merge rules.
+    so words of letters and closing marks go straight to the merge rules. The
+    words are forgotten with the function, so a worker that goes on to other
+    tasks doesn't keep them.
     """
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+    tokenizer = _tokenizer(path)
     merge = tokenizer.model.tokenize
     known: dict[str, bytes] = {}  # ids of a word behind a space
 
     def alone(texts: list[str]) -> list[bytes]:
         return [array("I", found.ids).tobytes() for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    @lru_cache(maxsize=_CACHE_ENTRIES // 2)
+    @lru_cache(maxsize=_CACHE_ENTRIES // 4)
     def part(text: str) -> bytes:
         if text.isascii():  # letters and marks, of which only the space is written otherwise
             text = text.replace(" ", _BYTE_LETTERS[32])
