@@ -2,13 +2,16 @@
 
 A small network sees the two words on either side of each word and predicts
 the word itself; the sum of these conditional log-probabilities scores a text.
-Words are hashed into 65,536 buckets. The network predicts one of 128 word
-classes (frequent buckets have one of their own), and the bucket's share of
-its class does the rest, so the probabilities of all buckets add up to one.
 
-Bucket counts come from all documents. The network is trained on all
-documents as well: every task makes one pass over its own part from the same
-start, and the parameters are averaged by the number of words seen.
+All words are counted and numbered by falling frequency, in a table that stays
+on the cluster. A word is predicted in steps: first the length of its number in
+binary digits, then each digit after the leading one. Frequent words so take few
+steps. Every step starts from the exact counts of the words on either side of it
+and is moved by the context, so the probabilities of all words add up to one.
+
+The network is trained on all documents: every task makes one pass over its own
+part from the same start, and each parameter vector is averaged by how much the
+tasks learned about it.
 """
 
 from __future__ import annotations
@@ -18,157 +21,282 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linesight.llm.word_hashes import word_hashes
+from linesight.llm.storage import stored
+from linesight.llm.word_hashes import mix, word_hashes
+from linesight.operators.ranking import number_rows
 
-_BUCKET_BITS = 16
-_CLASSES = 128  # class 0 stands for the places before and after the text
-_OWN = 96
-_HIDDEN = 32
+_FIRST = 2  # number of the most frequent word, so that each has a digit to predict
+_FREQUENT = 1 << 17  # words whose numbers every task holds; those of all others are joined
+_MAX_VECTORS = 1 << 17  # for steps, and again for context words; beyond it rare ones share vectors
+_LENGTHS = 32  # binary digits that a number may have
+_WIDTH = 16  # the last place of a vector is its bias
 _AROUND = (-2, -1, 1, 2)
-_BATCH = 2048
-_RATE = 0.05
+_BLOCK = 2048  # texts handled at once
+_BATCH = 4096
+_RATE = 0.1
+_TASK_WORDS = 5_000_000  # words that one training task should see at least
 
 
 @dataclass
 class MaskedModel:
-    """Word classes and network parameters."""
+    """Numbered words, their counts and the network parameters."""
+
+    words: DataFrame  # (word, number)
+    frequent: np.ndarray  # sorted hashes of the most frequent words
+    numbers: np.ndarray  # and their numbers
+    starts: np.ndarray  # first number of the words of each count
+    before: np.ndarray  # occurrences of all words with lower numbers
+    n_vectors: int
+    values: np.ndarray  # vectors of context words, then of steps, then of lengths
 
-    classes: np.ndarray  # class of each bucket
-    share: np.ndarray  # log-probability of each bucket within its class
-    context: np.ndarray  # (4, classes, hidden)
-    output: np.ndarray  # (hidden + 1, classes)
+    @property
+    def network(self) -> Network:
+        return Network(self.starts, self.before, self.n_vectors, self.values)
 
-    def hidden(self, around: np.ndarray) -> np.ndarray:
-        total = self.context[0][around[0]]
-        for k in range(1, len(_AROUND)):
-            total = total + self.context[k][around[k]]
-        return np.concatenate((np.tanh(total), np.ones((total.shape[0], 1), np.float32)), axis=1)
 
-    def log_probabilities(self, hidden: np.ndarray) -> np.ndarray:
-        logits = hidden @ self.output
-        logits -= logits.max(axis=1, keepdims=True)
-        logits -= np.log(np.exp(logits).sum(axis=1, keepdims=True))
-        return logits
+@dataclass
+class Network:
+    """What a task needs to predict numbered words."""
+
+    starts: np.ndarray
+    before: np.ndarray
+    n_vectors: int
+    values: np.ndarray
+
+    def __post_init__(self) -> None:
+        cuts = np.interp(2.0 ** np.arange(_LENGTHS + 1), self.starts, self.before)
+        self.lengths = np.log(np.maximum(np.diff(cuts), 1e-9)).astype(np.float32)
+
+    def steps(self, numbers: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Vector, log-odds by counts and digit of each step of the given words, and where each word's steps begin."""
+        n_digits = np.frexp(numbers.astype(float))[1] - 1
+        begins = np.concatenate(([0], np.cumsum(n_digits)))
+        node, odds, digit = np.zeros(begins[-1], np.int64), np.zeros(begins[-1], np.float32), np.zeros(begins[-1], bool)
+        some, left = np.arange(len(numbers)), n_digits.copy()
+        low = np.interp(1 << n_digits, self.starts, self.before)
+        high = np.interp(2 << n_digits, self.starts, self.before)
+        while len(some):
+            number, rest = numbers[some], left[some]
+            at = begins[some] + n_digits[some] - rest
+            middle = np.interp(((number >> rest << 1) + 1) << (rest - 1), self.starts, self.before)
+            one = (number >> (rest - 1) & 1).astype(bool)
+            node[at], digit[at] = (1 << n_digits[some]) + (number >> rest), one
+            odds[at] = np.log(np.maximum(high - middle, 1e-9) / np.maximum(middle - low, 1e-9))
+            low, high = np.where(one, middle, low), np.where(one, high, middle)
+            left[some] -= 1
+            more = rest > 1
+            some, low, high = some[more], low[more], high[more]
+        return self.n_vectors + _shared(node, self.n_vectors), odds, digit, begins
+
+    def predict(self, numbers: np.ndarray, around: np.ndarray, squares: np.ndarray | None = None) -> np.ndarray:
+        """Log-probability of each word; with ``squares``, also learn from them."""
+        used, which = np.unique(numbers, return_inverse=True)
+        vector, odds, digit, begins = self.steps(used)
+        n_digits = np.diff(begins)
+        found = np.zeros(len(numbers))
+        for i in range(0, len(numbers), _BATCH):
+            own, near = which[i:i + _BATCH], around[:, i:i + _BATCH]
+            size = n_digits[own]
+            first = np.cumsum(size) - size
+            step = np.arange(size.sum()) + np.repeat(begins[own] - first, size)
+            hidden = np.take(self.values, near[0], axis=0)
+            for other in near[1:]:
+                hidden += np.take(self.values, other, axis=0)
+            hidden = np.tanh(hidden)
+            hidden[:, -1] = 1
+            logits = hidden @ self.values[-_LENGTHS:].T + self.lengths
+            logits -= logits.max(axis=1, keepdims=True)
+            share = np.exp(logits)
+            total = share.sum(axis=1, keepdims=True)
+            row = np.arange(len(own))
+            seen, weights = np.repeat(hidden, size, axis=0), np.take(self.values, vector[step], axis=0)
+            score = odds[step] + np.einsum("ij,ij->i", seen, weights)
+            wrong = np.where(digit[step], -score, score)
+            loss = np.maximum(wrong, 0) + np.log1p(np.exp(-np.abs(wrong)))
+            found[i:i + _BATCH] = logits[row, size] - np.log(total[:, 0]) - np.add.reduceat(loss, first)
+            if squares is None:
+                continue
+            share /= total
+            share[row, size] -= 1
+            slope = (1 / (1 + np.exp(-np.clip(score, -60, 60))) - digit[step]).astype(np.float32)[:, None]
+            inner = share @ self.values[-_LENGTHS:] + _run_sums(slope * weights, first)
+            inner *= 1 - hidden**2  # none for the bias
+            at = len(self.values) - _LENGTHS
+            self._move(squares, np.arange(at, at + _LENGTHS), share.T @ hidden)
+            self._move(squares, *_sums(vector[step], slope * seen))
+            self._move(squares, *_sums(near.ravel(), np.tile(inner, (len(near), 1))))
+        return found
+
+    def _move(self, squares: np.ndarray, rows: np.ndarray, gradient: np.ndarray) -> None:
+        """One Adagrad step with a common rate for each vector."""
+        squares[rows] += np.einsum("ij,ij->i", gradient, gradient) / _WIDTH
+        self.values[rows] -= _RATE * gradient / np.sqrt(1 + squares[rows])[:, None]
 
 
 def score_documents(docs: DataFrame, model: MaskedModel | None = None) -> DataFrame:
     """The score of every row: (doc_id, n_words, log_likelihood, mean_log_likelihood).
 
     ``docs`` has doc_id and text; other columns are ignored. Without a
-    ``model`` one is trained on these very documents. A text without words, or
+    ``model`` one is trained on these very documents. Words that the model has
+    not seen count as one further word seen once. A text without words, or
     null, has the sum 0 and a null mean.
     """
-    model = model or train(docs)
+    if model is None:
+        model = _count(docs)
+        blocks = _numbered(docs, model)
+        _learn(blocks, model)
+    else:
+        blocks = _numbered(docs, model)
+    network = model.network
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                buckets, around, ends = _windows(part["text"], model.classes)
-                found = np.zeros(len(buckets) + 1)
-                for i in range(0, len(buckets), _BATCH):
-                    own = buckets[i:i + _BATCH]
-                    logs = model.log_probabilities(model.hidden(around[:, i:i + _BATCH]))
-                    found[i + 1:i + 1 + len(own)] = logs[np.arange(len(own)), model.classes[own]] + model.share[own]
-                total = np.cumsum(found)[ends]
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(np.diff(ends)), pa.array(np.diff(total))],
-                    ["doc_id", "n_words", "log_likelihood"])
+        for ids, ends, numbers, around in _windows(batches, network.n_vectors):
+            total = np.concatenate(([0.0], np.cumsum(network.predict(numbers, around))))[ends]
+            yield pa.RecordBatch.from_arrays(
+                [ids, pa.array(np.diff(ends)), pa.array(np.diff(total))], ["doc_id", "n_words", "log_likelihood"])
 
-    scored = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        score, "doc_id long, n_words long, log_likelihood double")
+    scored = blocks.mapInArrow(score, "doc_id long, n_words long, log_likelihood double")
     mean = F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words"))
     return scored.withColumn("mean_log_likelihood", mean)
 
 
 def train(docs: DataFrame) -> MaskedModel:
     """Count all words and train the network on all documents."""
-    texts = docs.where("text is not null").select("text")
-    model = _start(_bucket_counts(texts))
+    model = _count(docs)
+    _learn(_numbered(docs, model), model)
+    return model
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        context, output = model.context.copy(), model.output.copy()
-        own = MaskedModel(model.classes, model.share, context, output)
-        squares = [np.full_like(context, 1e-6), np.full_like(output, 1e-6)]
-        n_words = 0
+
+def _count(docs: DataFrame) -> MaskedModel:
+    """Number all words by falling frequency, with a network that predicts by counts alone."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                buckets, around, _ = _windows(batch["text"].slice(at, 256), model.classes)
-                for i in range(0, len(buckets), _BATCH):
-                    _step(own, squares, model.classes[buckets[i:i + _BATCH]], around[:, i:i + _BATCH])
-                n_words += len(buckets)
-        if n_words:
-            values = np.concatenate((context.ravel(), output.ravel())).astype(float) * n_words
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(len(values))), pa.array(values), pa.array(np.full(len(values), n_words))],
-                ["at", "value", "n_words"])
+            words, n = np.unique(word_hashes(batch["text"])[0].view(np.int64), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(n)], ["word", "n"])
+
+    words = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    words = number_rows(words, [F.col("n").desc(), F.col("word")], "number")
+    words = stored(words.select("word", "n", (F.col("number") + _FIRST - 1).alias("number")), "words")
+    levels = words.groupBy("n").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("n")).toArrow()  # one row per count
+    n, size = (np.append(levels[name].to_numpy(), 1) for name in ("n", "words"))  # the last word stands for unseen ones
+    starts = _FIRST + np.concatenate(([0], np.cumsum(size))).astype(float)
+    before = np.concatenate(([0], np.cumsum(n * size))).astype(float)
+    frequent = words.where(F.col("number") < _FREQUENT).select("word", "number").orderBy("word").toArrow()
+    n_vectors = min(_MAX_VECTORS, max(64, 1 << int(2 * starts[-1]).bit_length()))
+    values = np.zeros((2 * n_vectors + _LENGTHS, _WIDTH), np.float32)
+    values[:n_vectors, :-1] = np.random.default_rng(0).normal(0, 0.3, (n_vectors, _WIDTH - 1))
+    return MaskedModel(words.select("word", "number"), frequent["word"].to_numpy(), frequent["number"].to_numpy(),
+                       starts, before, n_vectors, values)
+
+
+def _numbered(docs: DataFrame, model: MaskedModel) -> DataFrame:
+    """Blocks of documents with the number of every word.
+
+    Rare words are listed once per block, and only these are joined.
+    """
+    frequent, known = model.frequent, model.numbers
 
-    sums = texts.mapInArrow(learn, "at long, value double, n_words long").groupBy("at").agg(
-        (F.sum("value") / F.sum("n_words")).alias("value"))
-    values = np.concatenate((model.context.ravel(), model.output.ravel()))
-    for row in sums.collect():  # one row per parameter
-        values[row["at"]] = row["value"]
-    cut = model.context.size
-    return MaskedModel(model.classes, model.share, values[:cut].reshape(model.context.shape),
-                       values[cut:].reshape(model.output.shape))
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for at in range(0, batch.num_rows, _BLOCK):
+                part = batch.slice(at, _BLOCK)
+                words, ends = word_hashes(part["text"])
+                used, which = np.unique(words.view(np.int64), return_inverse=True)
+                place = np.minimum(np.searchsorted(frequent, used), max(len(frequent) - 1, 0))
+                common = frequent[place] == used if len(frequent) else np.zeros(len(used), bool)
+                codes = -np.cumsum(~common)  # rare words count down from -1
+                codes[common] = known[place[common]]
+                lists = (part["doc_id"], pa.array(ends), pa.array(codes[which].astype(np.int32)),
+                         pa.array(words.view(np.int64)[:0] if common.all() else used[~common]))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([block]), *(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists)],
+                    ["block", "ids", "ends", "codes", "rare"])
+                block += 1
 
+    made = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        blocks, "block long, ids array<long>, ends array<long>, codes array<int>, rare array<long>"), "word-blocks")
+    rare = made.select("block", F.posexplode("rare").alias("at", "word")).join(
+        model.words.where(F.col("number") >= _FREQUENT), "word", "left")
+    number = F.coalesce("number", F.lit(int(model.starts[-2])))
+    rare = rare.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("at", number.alias("number")))).alias("found"))
+    return stored(made.drop("rare").join(rare.select("block", F.col("found.number").alias("rare")), "block", "left"), "numbered-words")
 
-def _bucket_counts(texts: DataFrame) -> np.ndarray:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << _BUCKET_BITS, np.int64)
-        for batch in batches:
-            total += np.bincount(_buckets(word_hashes(batch["text"])[0]), minlength=len(total))
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["bucket", "n"])
-
-    counts = np.ones(1 << _BUCKET_BITS)  # no bucket is impossible
-    for row in texts.mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).collect():
-        counts[row["bucket"]] += row["n"]
-    return counts
-
-
-def _start(counts: np.ndarray) -> MaskedModel:
-    """Word classes, and a network that predicts the share of each class."""
-    classes = 1 + _OWN + np.arange(len(counts)) % (_CLASSES - _OWN - 1)
-    classes[np.argsort(-counts, kind="stable")[:_OWN]] = 1 + np.arange(_OWN)
-    size = np.bincount(classes, counts, _CLASSES)
-    random = np.random.default_rng(0)
-    output = random.normal(0, 0.1, (_HIDDEN + 1, _CLASSES))
-    output[-1] = np.log(np.maximum(size, 1e-3) / size.sum())
-    context = random.normal(0, 0.3, (len(_AROUND), _CLASSES, _HIDDEN))
-    return MaskedModel(classes, np.log(counts / size[classes]).astype(np.float32),
-                       context.astype(np.float32), output.astype(np.float32))
-
-
-def _step(model: MaskedModel, squares: list[np.ndarray], goal: np.ndarray, around: np.ndarray) -> None:
-    """One Adagrad step on the cross-entropy of a batch."""
-    hidden = model.hidden(around)
-    slope = np.exp(model.log_probabilities(hidden))
-    slope[np.arange(len(goal)), goal] -= 1
-    slope /= len(goal)
-    inner = (slope @ model.output[:-1].T) * (1 - hidden[:, :-1] ** 2)
-    one_hot = np.eye(_CLASSES, dtype=np.float32)
-    gradients = [np.stack([one_hot[side].T @ inner for side in around]), hidden.T @ slope]
-    for values, square, gradient in zip((model.context, model.output), squares, gradients, strict=True):
-        square += gradient**2
-        values -= _RATE * gradient / np.sqrt(square)
-
-
-def _buckets(words: np.ndarray) -> np.ndarray:
-    return (words >> np.uint64(64 - _BUCKET_BITS)).astype(np.int64)
-
-
-def _windows(texts: pa.Array, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Buckets of all words, the classes around each, and the offsets of the texts."""
-    words, ends = word_hashes(texts)
-    buckets = _buckets(words)
-    row = np.repeat(np.arange(len(texts)), np.diff(ends))
-    own = classes[buckets]
-    around = np.zeros((len(_AROUND), len(buckets)), np.int64)
-    for k, step in enumerate(_AROUND):
-        here, there = (slice(-step, None), slice(None, step)) if step < 0 else (slice(None, -step), slice(step, None))
-        around[k][here] = np.where(row[here] == row[there], own[there], 0)
-    return buckets, around, ends
+
+def _learn(blocks: DataFrame, model: MaskedModel) -> None:
+    """Train the network of ``model`` on all blocks."""
+    network = model.network
+    n_rows = 1024
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = Network(network.starts, network.before, network.n_vectors, network.values.copy())
+        squares = np.zeros(len(own.values), np.float32)
+        for _, _, numbers, around in _windows(batches, own.n_vectors):
+            own.predict(numbers, around, squares)
+        for at in range(0, len(squares), n_rows):
+            rows = at + np.flatnonzero(squares[at:at + n_rows])
+            if len(rows):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([at]), *(pa.array([x.tobytes()], pa.binary()) for x in (rows, squares[rows], own.values[rows]))],
+                    ["part", "rows", "weights", "vectors"])
+
+    def average(table: pa.Table) -> pa.Table:
+        at = table["part"][0].as_py()
+        total, weight = np.zeros((n_rows, _WIDTH)), np.zeros((n_rows, 1))
+        for rows, weights, vectors in zip(table["rows"], table["weights"], table["vectors"], strict=True):
+            rows = np.frombuffer(rows.as_py(), np.int64) - at
+            weights = np.frombuffer(weights.as_py(), np.float32)[:, None]
+            total[rows] += weights * np.frombuffer(vectors.as_py(), np.float32).reshape(-1, _WIDTH)
+            weight[rows] += weights
+        rows = np.flatnonzero(weight)
+        vectors = (total[rows] / weight[rows]).astype(np.float32)
+        return pa.table({"rows": pa.array([(rows + at).tobytes()], pa.binary()), "vectors": pa.array([vectors.tobytes()], pa.binary())})
+
+    tasks = 1 + int(model.before[-1]) // _TASK_WORDS
+    learned = blocks.coalesce(tasks).mapInArrow(learn, "part long, rows binary, weights binary, vectors binary")
+    values = model.values.copy()
+    for row in learned.groupBy("part").applyInArrow(average, "rows binary, vectors binary").collect():  # the parameters
+        values[np.frombuffer(row["rows"], np.int64)] = np.frombuffer(row["vectors"], np.float32).reshape(-1, _WIDTH)
+    model.values = values
+
+
+def _windows(batches: Iterator[pa.RecordBatch], n_vectors: int) -> Iterator[tuple]:
+    """Per block: document ids, offsets of the texts, word numbers and the context vectors around each word."""
+    size = n_vectors // len(_AROUND)  # vectors for each place around a word
+    for batch in batches:
+        for k in range(batch.num_rows):
+            ids, ends, codes, rare = (batch[name][k].values for name in ("ids", "ends", "codes", "rare"))
+            ends, numbers = ends.to_numpy(), codes.to_numpy().astype(np.int64)
+            if rare is not None:
+                numbers = np.where(numbers < 0, rare.to_numpy()[np.maximum(-numbers - 1, 0)], numbers)
+            row = np.repeat(np.arange(len(ids)), np.diff(ends))
+            own = _shared(numbers, size)
+            around = np.zeros((len(_AROUND), len(numbers)), np.int64)  # 0 stands for the places before and after the text
+            for j, step in enumerate(_AROUND):
+                here, there = (slice(-step, None), slice(None, step)) if step < 0 else (slice(None, -step), slice(step, None))
+                around[j][here] = np.where(row[here] == row[there], own[there], 0)
+                around[j] += j * size
+            yield ids, ends, numbers, around
+
+
+def _shared(numbers: np.ndarray, size: int) -> np.ndarray:
+    """Small numbers as they are, the others dealt over the upper half of ``size``."""
+    half = size // 2
+    return np.where(numbers < size, numbers, half + (mix(numbers.astype(np.uint64)) % np.uint64(half)).astype(np.int64))
+
+
+def _sums(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows and the sum of the values of each."""
+    order = np.argsort(rows)
+    rows = rows[order]
+    first = np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1])))
+    return rows[first], _run_sums(np.take(values, order, axis=0), first)
+
+
+def _run_sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sums of the runs of rows that begin at ``first``; adding pairs as complex numbers halves the time."""
+    return np.add.reduceat(values.view(np.complex64), first).view(np.float32)

@@ -311,6 +311,29 @@ def test_language_model_prefers_the_order_it_has_seen(spark):
     assert seen[5000]["n_words"] == 0 and seen[5000]["mean_log_likelihood"] is None
 
 
+def test_language_model_tells_rare_words_apart_by_their_neighbours(spark):
+    rng = random.Random(10)
+    follow = rng.sample(range(4000), 4000)
+    rows = []
+    for doc_id in range(4000):  # pairs of words that always go together
+        pairs = [(k, follow[k]) for k in rng.choices(range(4000), k=40)]
+        rows.append((doc_id, " ".join(f"a{a} b{b}" for a, b in pairs)))
+    docs = documents(spark, rows)
+    model = masked_lm.train(docs.where("doc_id < 3900"))
+    mixed = []
+    for doc_id, text in rows[3900:]:  # the same kinds of words in turn, but other pairs
+        words = text.split()
+        words[1::2] = words[3::2] + words[1:2]
+        mixed.append((doc_id, " ".join(words)))
+    seen = [r["mean_log_likelihood"] for r in masked_lm.score_documents(docs.where("doc_id >= 3900"), model).collect()]
+    other = [r["mean_log_likelihood"] for r in masked_lm.score_documents(documents(spark, mixed), model).collect()]
+    assert np.mean(seen) > np.mean(other) + 0.5
+
+    network, last = model.network, int(model.starts[-2])
+    around = np.repeat([[5], [70], [900], [11]], last - 1, axis=1)
+    assert np.exp(network.predict(np.arange(2, last + 1), around)).sum() == pytest.approx(1, abs=1e-3)
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [(1, "x")]).limit(0)
     none = spark.createDataFrame([], "vec_id long, embedding array<double>")
