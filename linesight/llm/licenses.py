@@ -1,13 +1,16 @@
 """Detect the licence of every file of a source tree.
 
-Lines of a file, and licence files as a whole, are compared with licence
-notices by the cosine of their TF-IDF vectors. A file without a notice of its
-own takes the licence of the nearest directory above it that has a licence
+Lines, paragraphs and comment blocks of a file, and licence files as a whole,
+are compared with licence notices and full licence texts by the cosine of their
+TF-IDF vectors. An SPDX tag names the licence by itself. A file without a notice
+of its own takes the licence of the nearest directory above it that has a licence
 file. Everything is joins on words and directories.
 """
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +19,11 @@ from linesight.operators.sizing import broadcast_if_small
 
 MIN_SIMILARITY = 0.6
 MAX_BROADCAST_WORDS = 100_000
+# Common words alone resemble a long text, so it is only compared with passages of half its words or more.
+_LONG_NOTICE = 20
 _LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying|unlicense)([.-][^/]*)?$"
+_SPDX_TAG = r"SPDX-License-Identifier:[ \t]*(\(?[\w.+-]+(?:[ \t]+(?:AND|OR|WITH)[ \t]+[\w.+()-]+)*\)?)"
+_NO_COMMENT = r"(?m)^(?![ \t]*(//|/?\*|#|--|;|%)).*$"
 _NO_WORD = r"[^\p{L}\p{N}]+"
 
 # Short notices by which files state their licence: (SPDX identifier, notice).
@@ -30,42 +37,68 @@ NOTICES = [
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
     ("MIT", "Released under the MIT License."),
     ("MPL-2.0", "This file is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance "
+     "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+     "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
+    *((f"{short}-{version}", f"This {work} is free software; you can redistribute it and/or modify it under the terms of the GNU {name} "
+       f"License as published by the Free Software Foundation; either version {number} of the License, or (at your option) any later version.")
+      for short, work, name, version, number in [
+          ("GPL", "program", "General Public", "1.0", "1"), ("GPL", "program", "General Public", "2.0", "2"),
+          ("GPL", "program", "General Public", "3.0", "3"), ("LGPL", "library", "Library General Public", "2.0", "2"),
+          ("LGPL", "library", "Lesser General Public", "2.1", "2.1"), ("LGPL", "library", "Lesser General Public", "3.0", "3"),
+          ("AGPL", "program", "Affero General Public", "3.0", "3")]),
 ]
 
 
+def known_notices() -> list[tuple[str, str]]:
+    """The short notices and the full licence texts: (SPDX identifier, text)."""
+    texts = sorted(Path(__file__).with_name("license_texts").glob("*.txt"))
+    return NOTICES + [(path.stem, path.read_text(encoding="utf-8")) for path in texts]
+
+
 def file_licenses(files: DataFrame, notices: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """The licence of every file: (path, license, similarity, origin).
 
-    ``files`` has path and text, ``notices`` license and text; other columns
-    are ignored. ``origin`` is 'own' for a notice in the file, 'inherited' for
-    that of a directory above, else null. Of equally similar notices the
-    first by name wins. Repeated rows of a path count as one file and are all
+    ``files`` has path and text, ``notices`` license and text, with any number
+    of rows for a licence; other columns are ignored. ``origin`` is 'own' for a notice in the file, 'inherited' for
+    that of a directory above, else null. An SPDX tag
+    goes before all notices, and a licence file as a whole before its parts; of
+    equally similar notices the first by name wins. Repeated rows of a path count as one file and are all
     returned; a null text has no notice and a null path inherits none.
     """
-    notice_words = _tf(notices.select(F.col("license").alias("id"), "text"))
-    n_notices = notices.count()
+    notice_words = _tf(notices.select(F.struct("license", F.xxhash64("text").alias("text")).alias("id"), "text").distinct())
+    n_notices = notices.select("license", "text").distinct().count()
     idf = notice_words.groupBy("word").agg((F.log((n_notices + 1) / (F.count(F.lit(1)) + 1)) + 1).alias("idf"))
     rare = F.lit(n_notices + 1.0)  # words of no notice weigh as if in none
     vectors = notice_words.join(idf, "word").withColumn("weight", F.col("tf") * F.col("idf"))
-    norms = vectors.groupBy("id").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    vectors = vectors.join(norms, "id").select(F.col("id").alias("license"), "word", "idf", (F.col("weight") / F.col("norm")).alias("share"))
+    least = F.when(F.sum("tf") > _LONG_NOTICE, F.sum("tf") / 2).otherwise(0.0)
+    norms = vectors.groupBy("id").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"), least.alias("least"))
+    vectors = vectors.join(norms, "id").select(F.col("id").alias("notice"), "least", "word", "idf", (F.col("weight") / F.col("norm")).alias("share"))
     vectors = broadcast_if_small(stored(vectors, "notices"), MAX_BROADCAST_WORDS)
 
-    # only lines with a word that stands for licences can be similar enough
+    # only passages with a word that stands for licences can be similar enough
     telling = r"(?i)licen[sc]|copyright|public domain|permission|SPDX"
-    lines = files.where(F.col("text").rlike(telling)).select("path", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    parts = F.array_distinct(F.concat(
+        F.split("text", "\n"), F.split("text", r"\n[^\p{L}\p{N}]*\n"),  # lines and paragraphs
+        F.split(F.regexp_replace("text", _NO_COMMENT, "\f"), r"\f\s*"), F.regexp_extract_all("text", F.lit(r"(?s)(/\*.*?\*/)"))))
+    lines = files.where(F.col("text").rlike(telling)).select("path", F.posexplode(parts).alias("line", "text"))
     whole = files.where(F.col("path").rlike(_LICENSE_FILE)).select("path", F.lit(-1).alias("line"), "text")
     passages = lines.where(F.col("text").rlike(telling)).unionByName(whole)
     words = _tf(passages.select(F.struct("path", "line").alias("id"), "text"))
     known = vectors.select("word", "idf").distinct()
     weighted = words.join(broadcast_if_small(known, MAX_BROADCAST_WORDS), "word", "left")
     weighted = stored(weighted.withColumn("weight", F.col("tf") * F.coalesce("idf", F.log(rare) + 1)), "passage-words")
-    norms = weighted.groupBy("id").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
+    norms = weighted.groupBy("id").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"), F.sum("tf").alias("size"))
     dots = weighted.where("idf is not null").select("id", "word", "weight").join(vectors, "word")
-    dots = dots.groupBy("id", "license").agg(F.sum(F.col("weight") * F.col("share")).alias("dot"))
-    scored = dots.join(norms, "id").select("id.path", "license", F.round(F.col("dot") / F.col("norm"), 9).alias("similarity"))
-    own = scored.where(F.col("similarity") >= min_similarity).groupBy("path").agg(
-        F.min(F.struct((-F.col("similarity")).alias("order"), "license", "similarity")).alias("own"))
+    dots = dots.groupBy("id", "notice", "least").agg(F.sum(F.col("weight") * F.col("share")).alias("dot"))
+    scored = dots.join(norms, "id").where("size >= least").select(
+        "id.path", (F.col("id.line") >= 0).cast("int").alias("rank"), "notice.license", F.round(F.col("dot") / F.col("norm"), 9).alias("similarity"))
+    tagged = files.where(F.col("path").isNotNull()).select(
+        "path", F.lit(-1).alias("rank"), F.regexp_extract("text", _SPDX_TAG, 1).alias("license"), F.lit(1.0).alias("similarity"))
+    scored = scored.where(F.col("similarity") >= min_similarity).unionByName(tagged.where("license <> ''"))
+    own = scored.groupBy("path").agg(
+        F.min(F.struct("rank", (-F.col("similarity")).alias("order"), "license", "similarity")).alias("own"))
     own = stored(own.select("path", "own.license", "own.similarity"), "own-licenses")
 
     given = own.where(F.col("path").rlike(_LICENSE_FILE)).groupBy(_directory(F.col("path")).alias("above")).agg(

@@ -291,6 +291,25 @@ def test_files_inherit_the_nearest_licence(spark):
         ("top.py", None, None), (None, None, None)])
 
 
+def test_full_licence_texts_and_wrapped_headers_are_named(spark):
+    known = licenses.known_notices()
+    texts = dict(known[len(licenses.NOTICES):])
+    files = {f"{name}/LICENSE": (name, "Copyright 2020 Jane Doe\n\n" + text) for name, text in texts.items()}  # made-up owner
+    gpl = ("This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as "
+           "published by\nthe Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.\n\n"
+           "This program is distributed in the hope that it will be useful,\nbut WITHOUT ANY WARRANTY.")
+    mpl = ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed "
+           "with this\nfile, You can obtain one at http://mozilla.org/MPL/2.0/.")
+    files |= {"src/a.py": ("GPL-3.0", "# " + gpl.replace("\n", "\n# ") + "\nimport os\n"),
+              "src/b.c": ("MPL-2.0", "/* " + mpl.replace("\n", "\n * ") + " */\nint x;\n"),
+              "src/c.c": ("MIT", "/*\n" + texts["MIT"] + "*/\nint x;\n"),
+              "src/d.rs": ("MIT OR Apache-2.0", "// SPDX-License-Identifier: MIT OR Apache-2.0\nfn main() {}\n"),
+              "src/e.sh": ("MIT", "# SPDX-License-Identifier: MIT\n"), "src/f.py": (None, "# of the license or to the\n")}
+    table = spark.createDataFrame([(path, text) for path, (_, text) in files.items()], "path string, text string")
+    found = licenses.file_licenses(table, spark.createDataFrame(known, "license string, text string"))
+    assert dict(found.select("path", "license").collect()) == {path: name for path, (name, _) in files.items()}
+
+
 def test_language_model_prefers_the_order_it_has_seen(spark):
     rng = random.Random(9)
     follow = {k: [rng.randrange(60) for _ in range(2)] for k in range(60)}
