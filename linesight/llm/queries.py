@@ -15,12 +15,14 @@ from linesight.llm import (
     decontamination,
     embedding_join,
     line_dedup,
+    main_text,
     masked_lm,
     ngram_join,
     packing,
     toxicity,
     url_filter,
 )
+from linesight.llm.page_examples import labelled_pages
 from linesight.sources.tables import read_table
 
 
@@ -96,3 +98,11 @@ def near_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Masked pseudo-likelihood of every document under a model of all documents."""
     return masked_lm.score_documents(read_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, under a model trained on made-up labelled pages."""
+    model = main_text.train(labelled_pages())
+    pages = read_table(spark, folder, "pages")
+    texts = pages.select("page_id", "url", main_text.main_text("html", model).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
