@@ -42,20 +42,22 @@ def mine_hard_negatives(vectors: DataFrame, anchor: Column, scale: int = 256, n_
     ``high`` percent of the positive's score. Ties go to the smaller vec_id.
 
     Rows without a vec_id, label or vector, or with a null or non-finite
-    component, take no part. Of rows with one vec_id, one counts, the least
+    component, or with an own score of 2^62 or more, take no part. Of rows with one vec_id, one counts, the least
     by label and components. Missing components at the end of shorter
     vectors are zero. Returns (anchor_id, positive_id, rank, negative_id,
     positive_score, negative_score); anchors without positives or negatives have no rows.
     """
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x))
-    usable = vectors.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & F.coalesce(finite, F.lit(False)))
+    own_score = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + (x.cast("double") * scale) ** 2)
+    usable = vectors.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull()
+                           & F.coalesce(finite & (own_score < _NO_BOUND), F.lit(False)))
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("long"))
     rows = usable.select(F.col("vec_id").cast("long"), F.struct(F.col("label").cast("long").alias("label"), whole.alias("v"), anchor.alias("anchor")).alias("row"))
     rows = rows.groupBy("vec_id").agg(F.min("row").alias("row"))
     rows = stored(rows.select("vec_id", "row.label", "row.v", "row.anchor"), "scored-vectors")
     anchors = rows.where("anchor").select(F.col("vec_id").alias("anchor_id"), F.col("label").alias("own_label"), F.col("v").alias("own_v"))
 
-    own_score = F.aggregate("own_v", F.lit(0).cast("long"), lambda total, x: total + x * x)
+    own_score = F.aggregate("own_v", F.lit(0.0), lambda total, x: total + x * x).cast("long")
     windows = anchors.select("anchor_id", F.col("anchor_id").alias("positive_id"), F.lit(-_NO_BOUND).alias("low"),
                              F.lit(_NO_BOUND).alias("high"), own_score.alias("start"))
     positives = _fill(windows, anchors, rows, n_positives, same_label=True)
@@ -63,8 +65,8 @@ def mine_hard_negatives(vectors: DataFrame, anchor: Column, scale: int = 256, n_
 
     # whole scores from low % to high % of the positive's; below zero no score can be both
     bounds = positives.where("positive_score >= 0").select(
-        "anchor_id", "positive_id", F.expr(f"(positive_score * {low} + 99) div 100").alias("low"),
-        F.expr(f"positive_score * {high} div 100").alias("high"))
+        "anchor_id", "positive_id", F.expr(f"(cast(positive_score as decimal(20, 0)) * {low} + 99) div 100").alias("low"),
+        F.expr(f"cast(positive_score as decimal(20, 0)) * {high} div 100").alias("high"))
     negatives = _fill(bounds.withColumn("start", F.col("high")), anchors, rows, n_negatives, same_label=False)
     return negatives.join(positives, ["anchor_id", "positive_id"]).select(
         "anchor_id", "positive_id", "rank", F.col("vec_id").alias("negative_id"), "positive_score", F.col("score").alias("negative_score"))

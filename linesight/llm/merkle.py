@@ -25,7 +25,7 @@ from linesight.llm.storage import stored
 from linesight.operators.ranking import number_rows
 from linesight.operators.sizing import broadcast_if_small
 
-_BITS = 10  # levels of a subtree that one task builds at once
+_LEVELS = 10  # of a subtree that one task builds at once
 _SMALL_GROUPS = 100_000  # rows of under 100 bytes
 _PROOF = "array<struct<before string, after string>>"
 
@@ -41,7 +41,7 @@ def row_digest(*fields: Column | str) -> Column:
     return F.sha2(F.concat(*parts), 256)
 
 
-def prove_rows(rows: DataFrame, group: str, order: str, leaf: str = "leaf") -> DataFrame:
+def prove_rows(rows: DataFrame, group: str, order: str, leaf: str = "leaf", levels: int = _LEVELS) -> DataFrame:
     """Every row with its proof: (row, subroot, root, proof).
 
     ``row`` holds all given columns, among them the digest ``leaf``. Rows with one
@@ -51,7 +51,8 @@ def prove_rows(rows: DataFrame, group: str, order: str, leaf: str = "leaf") -> D
     at the end becomes a node alone, until one is left, the ``subroot``; a lone
     leaf is its own. The subroots, ordered by group, form the last tree, whose top is
     ``root``. ``proof`` lists the digests before and after the row's node on every
-    level, empty where there are none. An empty table gives no rows.
+    level, empty where there are none. An empty table gives no rows. Subtrees of
+    ``levels`` levels are built at once.
     """
     packed = rows.select(F.struct("*").alias("row"), F.col(leaf).alias("leaf"), F.col(group).alias("group"), F.col(order).alias("order"))
     placed = number_rows(packed, [F.col("group").asc_nulls_first(), F.col("order").asc_nulls_first(), F.col("leaf")], "place")
@@ -59,19 +60,19 @@ def prove_rows(rows: DataFrame, group: str, order: str, leaf: str = "leaf") -> D
     sizes = broadcast_if_small(groups.withColumnRenamed("group", "of"), _SMALL_GROUPS)
     leaves = placed.join(sizes, F.col("group").eqNullSafe(F.col("of"))).select(
         "tree", "size", (F.col("place") - F.col("tree")).alias("rank"), "leaf", "row")
-    blocks, nodes = _build(leaves)
+    blocks, nodes = _build(leaves, levels)
 
     # the trees are numbered by the place of their first row, which follows the order of the groups
     tops = number_rows(_roots(nodes).withColumnRenamed("digest", "leaf"), [F.col("tree")], "place")
     top_leaves = tops.select(F.lit(0).cast("long").alias("tree"), F.lit(groups.count()).cast("long").alias("size"),
                              (F.col("place") - 1).alias("rank"), "leaf", F.struct("tree", "leaf").alias("row"))
-    top_blocks, top_nodes = _build(top_leaves)
+    top_blocks, top_nodes = _build(top_leaves, levels)
     root = _roots(top_nodes).select("tree", F.col("digest").alias("root"))
-    above = _expand(top_blocks, _ancestors(top_blocks, top_nodes).join(root, "tree")).select(
+    above = _expand(top_blocks, _ancestors(top_blocks, top_nodes, levels).join(root, "tree"), levels).select(
         F.col("row.tree").alias("tree"), F.col("row.leaf").alias("subroot"), "root", F.col("proof").alias("above"))
-    paths = _ancestors(blocks, nodes).join(broadcast_if_small(stored(above, "merkle-above"), _SMALL_GROUPS), "tree")
+    paths = _ancestors(blocks, nodes, levels).join(broadcast_if_small(stored(above, "merkle-above"), _SMALL_GROUPS), "tree")
     paths = paths.withColumn("path", F.concat("path", "above")).drop("above")
-    return _expand(blocks, paths).select("row", "subroot", "root", "proof")
+    return _expand(blocks, paths, levels).select("row", "subroot", "root", "proof")
 
 
 def folded_root(leaf: Column | str, proof: Column | str) -> Column:
@@ -85,53 +86,53 @@ def proof_digest(proof: Column | str) -> Column:
     return F.sha2(F.array_join(F.transform(proof, lambda beside: F.concat(beside["before"], beside["after"])), ""), 256)
 
 
-def _build(leaves: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _build(leaves: DataFrame, levels: int) -> tuple[DataFrame, DataFrame]:
     """Blocks of leaves, and all nodes from the top of each block upwards.
 
     ``leaves`` has tree, its size, rank, leaf and row. A block is (tree, size, lo,
     leaves), a node (tree, size, level, lo, hi, digest) that covers the ranks
     from ``lo`` to below ``hi``.
     """
-    blocks = stored(_grouped(leaves, "rank", 0, F.struct("rank", "leaf", "row")).withColumnRenamed("found", "leaves"), "merkle-blocks")
-    level, nodes = _BITS, stored(_nodes(blocks, "leaves.rank", "leaves.leaf", 0, tops_only=True), "merkle-nodes")
+    blocks = stored(_grouped(leaves, "rank", levels, F.struct("rank", "leaf", "row")).withColumnRenamed("found", "leaves"), "merkle-blocks")
+    level, nodes = levels, stored(_nodes(blocks, "leaves.rank", "leaves.leaf", 0, levels, tops_only=True), "merkle-nodes")
     highest = nodes
     while True:
         below = highest.where((F.col("level") == level) & (F.col("size") > 1 << level))
         if below.isEmpty():
             return blocks, nodes
-        grouped = _grouped(below, "lo", level, F.struct("lo", "digest"))
-        highest = stored(_nodes(grouped, "found.lo", "found.digest", level, tops_only=False), "merkle-nodes")
-        nodes, level = nodes.unionByName(highest), level + _BITS
+        grouped = _grouped(below, "lo", level + levels, F.struct("lo", "digest"))
+        highest = stored(_nodes(grouped, "found.lo", "found.digest", level, levels, tops_only=False), "merkle-nodes")
+        nodes, level = nodes.unionByName(highest), level + levels
 
 
 def _grouped(nodes: DataFrame, rank: str, level: int, what: Column) -> DataFrame:
-    """At most 2^10 neighbours of one level in each row, with the first rank that they cover."""
-    first = F.shiftleft(F.shiftright(rank, level + _BITS), level + _BITS)
+    """The nodes below each place of a level in one row, with the first rank that they cover."""
+    first = F.shiftleft(F.shiftright(rank, level), level)
     return nodes.groupBy("tree", "size", first.alias("first")).agg(F.collect_list(what).alias("found")).withColumnRenamed("first", "lo")
 
 
-def _nodes(grouped: DataFrame, ranks: str, digests: str, level: int, tops_only: bool) -> DataFrame:
+def _nodes(grouped: DataFrame, ranks: str, digests: str, level: int, levels: int, tops_only: bool) -> DataFrame:
     """The nodes above each group of neighbours, up to its own top."""
     def build(ranks: pa.Array, digests: pa.Array, sizes: pa.Array) -> pa.Array:
         made = []
         for lo, below, size in zip(ranks, digests, sizes.to_pylist(), strict=True):
             lo = lo.values.to_numpy()
-            levels = _levels(lo, below.values, size, level)
-            wanted = range(len(levels) - 1, len(levels)) if tops_only else range(1, len(levels))
+            built = _levels(lo, below.values, size, level, levels)
+            wanted = range(len(built) - 1, len(built)) if tops_only else range(1, len(built))
             made.append([
                 {"level": level + k, "lo": start, "hi": min(start + (1 << level + k), size), "digest": digest}
                 for k in wanted
-                for start, digest in zip(range(int(lo.min()), size, 1 << level + k), levels[k], strict=False)])
+                for start, digest in zip(range(int(lo.min()), size, 1 << level + k), built[k], strict=False)])
         return pa.array(made, pa.list_(pa.struct({"level": pa.int32(), "lo": pa.int64(), "hi": pa.int64(), "digest": pa.string()})))
 
     build = F.arrow_udf(build, "array<struct<level int, lo long, hi long, digest string>>")
     return grouped.select("tree", "size", F.inline(build(ranks, digests, "size")))
 
 
-def _levels(ranks: np.ndarray, digests: pa.Array, size: int, level: int) -> list[list[str]]:
-    """Digests of some neighbours in order, and of the nodes above them, for at most ten levels."""
+def _levels(ranks: np.ndarray, digests: pa.Array, size: int, level: int, most: int) -> list[list[str]]:
+    """Digests of some neighbours in order, and of the nodes above them, for at most ``most`` levels."""
     levels = [digests.take(pa.array(np.argsort(ranks))).to_pylist()]
-    for _ in range(min(_BITS, (size - 1).bit_length() - level)):
+    for _ in range(min(most, (size - 1).bit_length() - level)):
         below = levels[-1]
         levels.append([hashlib.sha256("".join(below[i:i + 2]).encode()).hexdigest() for i in range(0, len(below), 2)])
     return levels
@@ -142,11 +143,11 @@ def _roots(nodes: DataFrame) -> DataFrame:
     return nodes.where("lo = 0 and hi = size").select("tree", "digest")
 
 
-def _ancestors(blocks: DataFrame, nodes: DataFrame) -> DataFrame:
+def _ancestors(blocks: DataFrame, nodes: DataFrame, levels: int) -> DataFrame:
     """Siblings of all nodes between the top of each block and the root: (tree, lo, path)."""
     height = F.length(F.bin(F.col("size") - 1))
-    levels = F.when(height > _BITS, F.sequence(F.lit(_BITS), height - 1))
-    own = blocks.select("tree", "lo", F.explode_outer(levels).alias("level"))
+    above = F.when(height > levels, F.sequence(F.lit(levels), height - 1))
+    own = blocks.select("tree", "lo", F.explode_outer(above).alias("level"))
     parent = F.expr("shiftright(lo, level + 1)")  # covers the block, and so does one of its two children
     children = nodes.select(F.col("tree").alias("of"), F.col("level").alias("at"), parent.alias("under"),
                             F.col("lo").alias("from"), F.col("hi").alias("to"), "digest")
@@ -160,7 +161,7 @@ def _ancestors(blocks: DataFrame, nodes: DataFrame) -> DataFrame:
     return steps.select("tree", "lo", F.transform("steps", lambda s: F.struct(s["before"], s["after"])).cast(_PROOF).alias("path"))
 
 
-def _expand(blocks: DataFrame, paths: DataFrame) -> DataFrame:
+def _expand(blocks: DataFrame, paths: DataFrame, levels: int) -> DataFrame:
     """Every row of each block with its whole proof and the columns of ``paths``."""
     joined = blocks.join(paths, ["tree", "lo"]).select("size", "leaves", *[c for c in paths.columns if c not in ("tree", "lo")])
     kept = [c for c in joined.columns if c not in ("size", "leaves", "path")]
@@ -170,7 +171,7 @@ def _expand(blocks: DataFrame, paths: DataFrame) -> DataFrame:
             for k in range(batch.num_rows):
                 leaves = batch["leaves"][k].values
                 ranks, repeated = leaves.field("rank").to_numpy(), pa.array(np.full(len(leaves), k))
-                proofs = _proofs(ranks, leaves.field("leaf"), batch["size"][k].as_py(), batch["path"][k].values)
+                proofs = _proofs(ranks, leaves.field("leaf"), batch["size"][k].as_py(), levels, batch["path"][k].values)
                 yield pa.RecordBatch.from_arrays([leaves.field("row"), proofs, *(batch[c].take(repeated) for c in kept)],
                                                  ["row", "proof", *kept])
 
@@ -179,9 +180,9 @@ def _expand(blocks: DataFrame, paths: DataFrame) -> DataFrame:
     return joined.mapInArrow(expand, schema)
 
 
-def _proofs(ranks: np.ndarray, leaves: pa.Array, size: int, path: pa.Array) -> pa.Array:
+def _proofs(ranks: np.ndarray, leaves: pa.Array, size: int, most: int, path: pa.Array) -> pa.Array:
     """The siblings of each leaf on all levels of a block, followed by those on the common path above."""
-    levels = _levels(ranks, leaves, size, 0)[:-1] if len(ranks) > 1 or size > 1 else []
+    levels = _levels(ranks, leaves, size, 0, most)[:-1]
     known, beside = [""], {"before": [], "after": []}
     for k, digests in enumerate(levels):
         own = (ranks - ranks.min()) >> k
