@@ -10,35 +10,60 @@ from linesight.session import work_path
 from linesight.sources.tables import read_table
 
 _PLACED_AT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})$"
+_AS_TEXT = ("order_no string, placed_at string, user string, ip string, "
+            "items array<struct<product string, category string, price string, qty string>>")
 
 
-def parse_messages(log: DataFrame) -> DataFrame:
-    """Each message once: event_id, line and its JSON object as ``order``.
+def _field(of: Column | str, name: str, kind: str) -> Column:
+    return F.try_variant_get(F.col(of) if isinstance(of, str) else of, f"$.{name}", kind)
+
+
+def read_orders(log: DataFrame) -> DataFrame:
+    """All columns and the line's JSON object as ``order``, NULL where the line is not one complete object.
 
-    ``order`` is NULL where the line is not one complete JSON object.
+    Of a field that an object repeats, the last one counts.
     """
-    parsed = log.dropDuplicates(["event_id"]).select("event_id", "line", F.try_parse_json("line").alias("order"))
+    # One value and nothing else: as the inside of a list it makes one element, and two with another behind it.
+    complete = (F.json_array_length(F.concat(F.lit("["), "line", F.lit("]"))) == 1) & (
+        F.json_array_length(F.concat(F.lit("["), "line", F.lit(",0]"))) == 2)
+    repeated = F.try_parse_json(F.to_json(F.from_json("line", _AS_TEXT)))  # the parser below refuses repeated fields
+    parsed = log.withColumn("order", F.coalesce(F.try_parse_json("line"), F.when(F.col("line").startswith("{"), repeated)))
     is_object = F.schema_of_variant("order").startswith("OBJECT")
-    return parsed.withColumn("order", F.when(is_object, F.col("order")))
+    return parsed.withColumn("order", F.when(complete & is_object, F.col("order")))
 
 
-def sold_items(messages: DataFrame) -> DataFrame:
-    """One typed row per item of each readable message, numbered from 1 in list order."""
-    def field(of: str, name: str, kind: str) -> Column:
-        return F.try_variant_get(F.col(of), f"$.{name}", kind)
+def parse_messages(log: DataFrame) -> DataFrame:
+    """Each message once: event_id, arrived if the log has it, line and ``order`` of :func:`read_orders`."""
+    kept = [c for c in ("event_id", "arrived", "line") if c in log.columns]
+    return read_orders(log.dropDuplicates(["event_id"]).select(*kept))
+
 
-    placed = field("order", "placed_at", "string")
-    placed = F.when(placed.rlike(_PLACED_AT), F.try_to_timestamp(placed, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")))
+def placed_at(order: str = "order") -> Column:
+    """When the buyer ordered, as an instant; NULL for impossible dates and other text."""
+    text = _field(order, "placed_at", "string")
+    return F.when(text.rlike(_PLACED_AT), F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")))
+
+
+def order_value(order: str = "order") -> Column:
+    """Price times quantity over all items of an order; items that lack either add nothing."""
+    def worth(item: Column) -> Column:
+        return F.coalesce(_field(item, "price", MONEY) * _field(item, "qty", "int"), F.lit(0))
+
+    items = F.coalesce(_field(order, "items", "array<variant>"), F.array().cast("array<variant>"))
+    return F.aggregate(items, F.lit(0).cast("decimal(38,2)"), lambda total, item: (total + worth(item)).cast("decimal(38,2)"))
+
+
+def sold_items(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One typed row per item of each readable message, numbered from 1 in list order."""
     items = messages.select(
-        "event_id", field("order", "order_no", "bigint").alias("order_no"), placed.alias("placed_at"),
-        field("order", "user", "string").alias("user_id"), field("order", "ip", "string").alias("ip"),
-        F.posexplode(field("order", "items", "array<variant>")).alias("at", "item"),
+        "event_id", *keep, _field("order", "order_no", "bigint").alias("order_no"), placed_at().alias("placed_at"),
+        _field("order", "user", "string").alias("user_id"), _field("order", "ip", "string").alias("ip"),
+        F.posexplode(_field("order", "items", "array<variant>")).alias("at", "item"),
     )
     return items.select(
         "event_id", (F.col("at") + 1).alias("item_no"), "order_no", "placed_at", "user_id", "ip",
-        field("item", "product", "string").alias("product"), field("item", "category", "string").alias("category"),
-        field("item", "price", MONEY).alias("price"),
-        field("item", "qty", "int").alias("qty"),
+        _field("item", "product", "string").alias("product"), _field("item", "category", "string").alias("category"),
+        _field("item", "price", MONEY).alias("price"), _field("item", "qty", "int").alias("qty"), *keep,
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from linesight.plans.checkout import checkout_items
 
-# Made-up shop messages: two good ones, one with odd fields, and four unreadable lines.
+# Made-up shop messages: good ones, some with odd or repeated fields, and unreadable lines.
 LINES = [
     (1, '{"order_no": 7, "placed_at": "2026-03-05T14:03:09+08:00", "user": "U1", "ip": "1.2.3.4", "items": '
         '[{"product": "tea", "category": "food", "price": 3.5, "qty": 2}, {"product": "tea", "price": "12.50"}]}'),
@@ -22,6 +22,10 @@ LINES = [
     (5, ""),
     (6, None),
     (7, "[1, 2]"),
+    (8, '{"items": [{"product": "tea"}]} junk'),
+    (9, '{"items": [{"product": "tea"}]}{"x": 1}'),
+    (10, '{"items": [{"product": "tea"}]}] junk'),
+    (11, '{"order_no": 1, "order_no": 2, "items": [{"product": "tea", "price": 1.5, "qty": 1, "qty": 3}]} '),
 ]
 
 
@@ -36,5 +40,6 @@ def test_items_are_typed_and_bad_lines_quarantined(spark):
         (1, 1, 7, placed, "U1", "1.2.3.4", "tea", "food", Decimal("3.50"), 2),
         (1, 2, 7, placed, "U1", "1.2.3.4", "tea", None, Decimal("12.50"), None),
         (2, 1, None, None, None, None, "茶", None, None, 1),
+        (11, 1, 2, None, None, None, "tea", None, Decimal("1.50"), 3),
     ]
-    assert sorted(r.event_id for r in spark.read.parquet(aside).collect()) == [4, 5, 6, 7]
+    assert sorted(r.event_id for r in spark.read.parquet(aside).collect()) == [4, 5, 6, 7, 8, 9, 10]
