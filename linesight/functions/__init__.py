@@ -3,7 +3,7 @@
 from linesight.functions.geomean import geomean, register_geomean
 from linesight.functions.ipv4 import ipv4_to_number, number_to_ipv4
 from linesight.functions.money import MONEY, money_sum, parse_amount
-from linesight.functions.text import explode_words, piece, split_keep_empty, word_tokens
+from linesight.functions.text import explode_words, split_keep_empty, word_tokens
 from linesight.functions.times import (
     local_date,
     parse_log_time,
@@ -25,7 +25,6 @@ __all__ = [
     "parse_amount",
     "parse_log_time",
     "parse_zh_time",
-    "piece",
     "register_geomean",
     "render_log_style",
     "render_zh_style",

@@ -17,11 +17,6 @@ def split_keep_empty(col: Column | str, sep: str) -> Column:
     return F.split(F.col(col) if isinstance(col, str) else col, re.escape(sep), -1)
 
 
-def piece(parts: Column, index: int) -> Column:
-    """Zero-based piece of a split result; NULL when the line is too short."""
-    return F.get(parts, index)
-
-
 def word_tokens(value: Column | str) -> Column:
     """Tokens of a text line, split on single U+0020 spaces.
 

@@ -24,6 +24,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linesight.operators.ranking import number_rows
 from linesight.operators.sizing import broadcast_if_small
 from linesight.session import materialize
 
@@ -356,6 +357,23 @@ def count_strict_matches(facts: DataFrame, rules: DataFrame, key: str = "ip_num"
     return _keyed_join(facts, held, inside, key, "inner", shift, broadcast_rows, False, bucket_target, bounded=False)
 
 
+def place_ranges(rules: DataFrame) -> DataFrame:
+    """The longest ranges of consecutive addresses with one place: (start_num, end_num, province, city).
+
+    Every address that a rule holds lies in exactly one range, with the place
+    that :func:`range_lookup` gives it. The disjoint intervals of the winning rules
+    are joined with their neighbours to find where a range begins and where one ends. As ranges are
+    disjoint, the first beginning belongs to the first end and so on. Both
+    are numbered in a distributed sort, so a range may cross any number of tasks, and no place is a hot key.
+    """
+    pieces = materialize(resolve_rule_intervals(rules).select("lo", "hi", "province", "city"))
+    begins = pieces.join(pieces.select((F.col("hi") + 1).alias("lo"), "province", "city"), ["lo", "province", "city"], "left_anti")
+    ends = pieces.join(pieces.select((F.col("lo") - 1).alias("hi"), "province", "city"), ["hi", "province", "city"], "left_anti")
+    begins = number_rows(begins.select(F.col("lo").alias("start_num"), "province", "city"), [F.col("start_num")])
+    ends = number_rows(ends.select(F.col("hi").alias("end_num")), [F.col("end_num")])
+    return begins.join(ends, "position").select("start_num", "end_num", "province", "city")
+
+
 def _inside(rules: DataFrame) -> DataFrame:
     """Rules without their first and last address."""
     return rules.select(

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linesight.functions.money import MONEY
+from linesight.operators.ranking import top_n_per_group
+from linesight.plans.reference_sql import CHECKOUT_ITEMS
 from linesight.session import work_path
 from linesight.sources.tables import read_table
 
@@ -73,3 +75,38 @@ def checkout_items(spark: SparkSession, folder: str, quarantine: str | None = No
     rejected = messages.where(F.col("order").isNull()).select("event_id", "line")
     rejected.write.parquet(quarantine or work_path(spark, "checkout-quarantine"))
     return sold_items(messages)
+
+
+def partners(baskets: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` products most often bought together with each product: (product, partner, position, orders).
+
+    ``baskets`` has ``products``, an array for each order; repeated and null
+    products in it count once and not at all. Equal baskets are counted before their pairs
+    are formed. Ties go to the first partner in code point order.
+    """
+    sets = baskets.select(F.array_sort(F.array_compact(F.array_distinct("products"))).alias("products"))
+    counted = sets.where(F.size("products") > 1).groupBy("products").agg(F.count(F.lit(1)).alias("orders"))
+    pairs = counted.select("orders", "products", F.explode("products").alias("product")).select(
+        "orders", "product", F.explode(F.array_remove("products", F.col("product"))).alias("partner"))
+    totals = pairs.groupBy("product", "partner").agg(F.sum("orders").alias("orders"))
+    best = top_n_per_group(totals, ["product"], [F.desc("orders"), F.asc("partner")], n, rank_col="position")
+    return best.select("product", "partner", F.col("position").cast("int"), "orders")
+
+
+def bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """For each product of the shop, the five products most often bought in the same order."""
+    messages = parse_messages(read_table(spark, folder, "checkout_log"))
+    items = _field("order", "items", "array<variant>")
+    return partners(messages.select(F.transform(items, lambda item: _field(item, "product", "string")).alias("products")))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+BOUGHT_TOGETHER_SQL = f"""WITH {CHECKOUT_ITEMS},
+bought AS (SELECT DISTINCT event_id, product FROM checkout_items WHERE product IS NOT NULL),
+pairs AS (
+  SELECT a.product, b.product AS partner, count(*) AS orders
+  FROM bought a JOIN bought b ON a.event_id = b.event_id AND a.product <> b.product GROUP BY 1, 2
+)
+SELECT product, partner, CAST(row_number() OVER (PARTITION BY product ORDER BY orders DESC, partner) AS INTEGER) AS position, orders
+FROM pairs QUALIFY position <= 5"""

@@ -18,7 +18,7 @@ from linesight.functions.geomean import geomean
 from linesight.functions.ipv4 import ipv4_to_number
 from linesight.functions.money import MONEY, money_sum
 from linesight.operators.parsing import order_checks, parse_ip_rules, parse_orders
-from linesight.operators.range_join import UNKNOWN, range_lookup, resolve_rule_intervals
+from linesight.operators.range_join import UNKNOWN, range_lookup
 from linesight.operators.ranking import number_rows, top_k, top_n_per_group
 from linesight.plans.reference_sql import LOCATED_ORDERS, USABLE_RULES, VALID_ORDERS, ipv4_number
 from linesight.session import work_path
@@ -217,11 +217,6 @@ def order_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality_counts(located.select(reason.alias("reason")))
 
 
-def rule_intervals(spark: SparkSession, folder: str) -> DataFrame:
-    """The disjoint address intervals of the rule table and the rule owning each."""
-    return resolve_rule_intervals(ip_rules(spark, folder))
-
-
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 RANGE_LOOKUP_SQL = f"""WITH {LOCATED_ORDERS}

@@ -15,7 +15,7 @@ import duckdb
 import pytest
 
 TABLES = ["order_log", "access_log", "ip_rules", "product_tags", "teacher_log", "request_log",
-          "text_lines", "people", "stock_quotes"]
+          "text_lines", "people", "stock_quotes", "checkout_log"]
 
 
 def data_dir() -> str:
