@@ -97,7 +97,8 @@ def aligned_blocks(ranges: DataFrame, start: str, end: str, domain_max: int = IP
     return kept.drop("_s", "_e", "_first", "_last", "_pfirst", "_plast")
 
 
-def _holding_rules(rules: DataFrame, shift: int, domain_max: int, best: Column | None = None) -> DataFrame:
+def _holding_rules(rules: DataFrame, shift: int, domain_max: int, best: Column | None = None,
+                   by: tuple[str, ...] = ()) -> DataFrame:
     """(lo, hi, bucket) elementary intervals joined with every rule that holds them.
 
     Boundaries are every rule start, every rule end + 1 and the first address
@@ -108,8 +109,8 @@ def _holding_rules(rules: DataFrame, shift: int, domain_max: int, best: Column |
     rules holding its first address hold all of it. Those are found through
     :func:`aligned_blocks`: an equi-join that forms only the (interval, rule)
     pairs that really hold, never every pair sharing a bucket. With ``best``,
-    an aggregate that picks a rule, each block keeps only that rule as ``w``,
-    so an interval meets at most one rule per block level.
+    an aggregate over rules, each block keeps only its result as ``w``, for each value of ``by``,
+    so an interval meets at most one row per block level and value.
     """
     usable = rules.select("rule_no", "start_num", "end_num", "province", "city").where(
         (F.col("start_num") <= domain_max) & (F.col("end_num") >= 0) & (F.col("start_num") <= F.col("end_num"))
@@ -132,7 +133,7 @@ def _holding_rules(rules: DataFrame, shift: int, domain_max: int, best: Column |
     )
     blocks = aligned_blocks(usable, "start_num", "end_num", domain_max)
     if best is not None:
-        blocks = blocks.groupBy("_level", "_prefix").agg(best.alias("w"))
+        blocks = blocks.groupBy("_level", "_prefix", *by).agg(best.alias("w"))
     return starts.join(blocks, ["_level", "_prefix"])
 
 
@@ -348,12 +349,12 @@ def count_strict_matches(facts: DataFrame, rules: DataFrame, key: str = "ip_num"
     """Facts with each province that holds them strictly, and by how many rules (``n_rules``).
 
     The sums equal the row counts of :func:`range_join_strict`, but a fact
-    yields one row per province, however many of its rules overlap.
+    yields one row per province, however many of its rules overlap. Rules are
+    counted per block first, so overlaps do not multiply the rows of the join either.
     """
     inside = _inside(rules)
-    held = holder_intervals(inside, shift).groupBy("lo", "hi", "bucket", "province").agg(
-        F.count(F.lit(1)).alias("n_rules")
-    )
+    held = _holding_rules(inside, shift, IPV4_MAX, F.count(F.lit(1)), by=("province",)).groupBy(
+        "lo", "hi", "bucket", "province").agg(F.sum("w").alias("n_rules"))
     return _keyed_join(facts, held, inside, key, "inner", shift, broadcast_rows, False, bucket_target, bounded=False)
 
 

@@ -213,11 +213,34 @@ def test_random_rules_match_brute_force_at_every_level(spark, seed):
     assert overlaps == want
 
 
-def test_sql_address_function_agrees_with_the_lookup_and_checks_its_size(spark, rules, facts):
+def test_sql_address_function_agrees_with_the_lookup(spark, rules, facts):
     register_ip_lookup(spark, rules, "ip2province_test")
     facts.createOrReplaceTempView("ip_facts")
     via_sql = {r.fact_id: r.p for r in spark.sql("SELECT fact_id, ip2province_test(ip_num) AS p FROM ip_facts").collect()}
     via_join = {r.fact_id: r.province for r in range_lookup(facts, rules).collect()}
     assert via_sql == via_join
-    with pytest.raises(ValueError, match="broadcast bound"):
-        register_ip_lookup(spark, rules, "ip2province_small", max_intervals=2)
+
+
+def test_sql_address_function_over_dense_rules_and_none(spark):
+    rnd = random.Random(5)
+    rows = [(k, s, s + rnd.choice([0, 0, 1, 40, 90_000]), f"it's {k % 9}", "") for k in range(500) for s in [rnd.randrange(60_000, 140_000)]]
+    rules = spark.createDataFrame(rows, RULE_SCHEMA)
+    keys = [rnd.randrange(59_000, 240_000) for _ in range(2000)] + [None, -1]
+    facts = spark.createDataFrame(list(enumerate(keys)), "fact_id int, ip_num bigint")
+    facts.createOrReplaceTempView("dense_facts")
+    register_ip_lookup(spark, rules, "ip2province_dense", target=4)
+    counts = "SELECT ip2province_dense(ip_num) AS p, count(*) AS n FROM dense_facts GROUP BY ip2province_dense(ip_num)"
+    expected = range_lookup(facts, rules).groupBy("province").count()
+    assert sorted(map(tuple, spark.sql(counts).collect())) == sorted(map(tuple, expected.collect()))
+    register_ip_lookup(spark, rules.limit(0), "ip2province_dense", unknown="it's nowhere")
+    assert [tuple(r) for r in spark.sql(counts).collect()] == [("it's nowhere", 2002)]
+
+
+def test_nested_rules_of_a_province_are_counted_before_the_join(spark):
+    rows = [(k, k, 2000 - k, f"p{k % 2}", "") for k in range(400)]
+    rules = spark.createDataFrame(rows, RULE_SCHEMA)
+    held = range_join._holding_rules(rules, 16, IPV4_MAX, F.count(F.lit(1)), by=("province",))
+    assert held.groupBy("lo").count().agg(F.max("count")).first()[0] <= 2 * 33  # not one row per rule
+    facts = spark.createDataFrame([(1000,), (1000,), (3,), (0,)], "ip_num bigint")
+    found = range_join.count_strict_matches(facts, rules).groupBy("province").agg(F.sum("n_rules")).collect()
+    assert sorted(map(tuple, found)) == [("p0", 402), ("p1", 401)]
