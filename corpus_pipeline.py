@@ -23,9 +23,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, without the lines that an earlier one holds."""
+    """All documents, without the lines that an earlier one holds.
+
+    A document that has no text left goes, as all it said stands in others. One
+    that was empty before stays.
+    """
     kept = line_dedup.drop_repeated_lines(docs, line_dedup.repeated_line_bitmaps(docs))
-    return kept.select("row.*").withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    emptied = (F.col("n_dropped") > 0) & (F.coalesce(F.btrim("row.text", F.lit(" \t\n\x0b\f\r")), F.lit("")) == "")
+    return kept.where(~emptied).select("row.*").withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
