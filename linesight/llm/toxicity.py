@@ -36,8 +36,9 @@ def train(docs: DataFrame, toxic_ids: DataFrame, prior: float, max_positive: int
 
     ``docs`` (doc_id, text) is the unlabelled mixture, ``toxic_ids`` (doc_id)
     names the confirmed toxic ones among them and ``prior`` is their share in
-    the mixture. At most ``max_positive`` toxic and ``max_unlabelled`` other
-    rows are used, chosen by a hash of their id. Without a toxic example the
+    the mixture. Which words count is decided over all of ``docs``. The weights are
+    then fitted on at most ``max_positive`` toxic and ``max_unlabelled`` other
+    rows, chosen by a hash of their id. Rows that share an id count one by one. Without a toxic example the
     model scores every text as clean.
     """
     known = toxic_ids.where("doc_id is not null").select("doc_id").distinct()
@@ -51,15 +52,34 @@ def train(docs: DataFrame, toxic_ids: DataFrame, prior: float, max_positive: int
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")  # at most the two limits
     rows = texts.select("toxic", "text").mapInArrow(_features, "toxic boolean, words binary").collect()
     toxic = np.array([row["toxic"] for row in rows], dtype=bool)
-    return fit([np.frombuffer(row["words"], np.int32) for row in rows], toxic, prior, steps)
+    return fit([np.frombuffer(row["words"], np.int32) for row in rows], toxic, prior, steps, *_document_counts(docs))
 
 
-def fit(words: list[np.ndarray], toxic: np.ndarray, prior: float, steps: int = 300,
+def _document_counts(docs: DataFrame) -> tuple[np.ndarray, int]:
+    """In how many documents each word bucket occurs, and the number of documents."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, n = np.zeros(1 << FEATURE_BITS, np.int64), 0
+        for batch in batches:
+            for at in range(0, batch.num_rows, 64):
+                buckets, _, size = _distinct_words(batch["text"].slice(at, 64))
+                total += np.bincount(buckets, minlength=len(total))
+                n += size
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(used, -1)), pa.array(np.append(total[used], n))], ["bucket", "n"])
+
+    counts = docs.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    found = np.zeros((1 << FEATURE_BITS) + 1, np.int64)  # one number for each bucket, the last one for all documents
+    found[counts["bucket"].to_numpy()] = counts["n"].to_numpy()
+    return found[:-1], int(found[-1])
+
+
+def fit(words: list[np.ndarray], toxic: np.ndarray, prior: float, steps: int, in_all: np.ndarray, n_all: int,
         rate: float = 0.05, decay: float = 1.0) -> np.ndarray:
     """Minimise the non-negative positive-unlabelled logistic risk with Adam.
 
     ``words`` holds the distinct word buckets of each row; ``toxic`` marks the
-    confirmed rows, all others are unlabelled.
+    confirmed rows, all others are unlabelled. ``in_all`` counts the documents of
+    the whole mixture that hold each bucket, ``n_all`` all of them.
     """
     size = 1 << FEATURE_BITS
     weights = np.zeros(size + 1)
@@ -71,7 +91,7 @@ def fit(words: list[np.ndarray], toxic: np.ndarray, prior: float, steps: int = 3
     row = np.repeat(np.arange(len(words)), [len(w) for w in words])
     flat = np.concatenate(words)
     telling = _telling(np.bincount(flat[toxic[row]], minlength=size), n_toxic,
-                       np.bincount(flat[~toxic[row]], minlength=size), n_other)
+                       in_all, n_all)
     row, flat = row[telling[flat]], flat[telling[flat]]
     used, flat = np.unique(flat, return_inverse=True)
     w, bias = np.zeros(len(used)), weights[-1]
