@@ -33,8 +33,10 @@ _FIRST = 2  # number of the most frequent word, so that each has a digit to pred
 _FREQUENT = 1 << 17  # words whose numbers every task holds; those of all others are joined
 _MAX_VECTORS = 1 << 17  # for steps, and again for context words; beyond it rare ones share vectors
 _LENGTHS = 32  # binary digits that a number may have
+_TOP = 7  # steps of each length whose vectors all words of that length share
 _WIDTH = 16  # the last place of a vector is its bias
 _AROUND = (-2, -1, 1, 2)
+_REACH = 2
 _BLOCK = 2048  # texts handled at once
 _BATCH = 4096
 _RATE = 0.1
@@ -51,7 +53,7 @@ class MaskedModel:
     starts: np.ndarray  # first number of the words of each count
     before: np.ndarray  # occurrences of all words with lower numbers
     n_vectors: int
-    values: np.ndarray  # vectors of context words, then of steps, then of lengths
+    values: np.ndarray  # vectors of context words, then of later steps, top steps and lengths
 
     @property
     def network(self) -> Network:
@@ -68,73 +70,128 @@ class Network:
     values: np.ndarray
 
     def __post_init__(self) -> None:
-        cuts = np.interp(2.0 ** np.arange(_LENGTHS + 1), self.starts, self.before)
+        cuts = self._below(2.0 ** np.arange(_LENGTHS + 1))
         self.lengths = np.log(np.maximum(np.diff(cuts), 1e-9)).astype(np.float32)
-
-    def steps(self, numbers: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Vector, log-odds by counts and digit of each step of the given words, and where each word's steps begin."""
-        n_digits = np.frexp(numbers.astype(float))[1] - 1
-        begins = np.concatenate(([0], np.cumsum(n_digits)))
-        node, odds, digit = np.zeros(begins[-1], np.int64), np.zeros(begins[-1], np.float32), np.zeros(begins[-1], bool)
-        some, left = np.arange(len(numbers)), n_digits.copy()
-        low = np.interp(1 << n_digits, self.starts, self.before)
-        high = np.interp(2 << n_digits, self.starts, self.before)
-        while len(some):
-            number, rest = numbers[some], left[some]
-            at = begins[some] + n_digits[some] - rest
-            middle = np.interp(((number >> rest << 1) + 1) << (rest - 1), self.starts, self.before)
-            one = (number >> (rest - 1) & 1).astype(bool)
-            node[at], digit[at] = (1 << n_digits[some]) + (number >> rest), one
-            odds[at] = np.log(np.maximum(high - middle, 1e-9) / np.maximum(middle - low, 1e-9))
-            low, high = np.where(one, middle, low), np.where(one, high, middle)
-            left[some] -= 1
-            more = rest > 1
-            some, low, high = some[more], low[more], high[more]
-        return self.n_vectors + _shared(node, self.n_vectors), odds, digit, begins
-
-    def predict(self, numbers: np.ndarray, around: np.ndarray, squares: np.ndarray | None = None) -> np.ndarray:
-        """Log-probability of each word; with ``squares``, also learn from them."""
+        length, known = np.arange(_LENGTHS)[:, None], np.arange(1 << _TOP)[None, :]
+        left = np.maximum(length - np.frexp(np.maximum(known, 1).astype(float))[1] + 1, 1)
+        self.top_odds = self._odds(*(self._below(part * 2.0 ** (left - 1)) for part in (2 * known, 2 * known + 1, 2 * known + 2)))
+
+    def _below(self, numbers: np.ndarray) -> np.ndarray:
+        """Occurrences of all words with lower numbers."""
+        return np.interp(numbers, self.starts, self.before)
+
+    @staticmethod
+    def _odds(low: np.ndarray, middle: np.ndarray, high: np.ndarray) -> np.ndarray:
+        return np.log(np.maximum(high - middle, 1e-9) / np.maximum(middle - low, 1e-9)).astype(np.float32)
+
+    def late_steps(self, numbers: np.ndarray, n_digits: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Vector, log-odds by counts and digit of each step after the top ones, and where each word's steps begin."""
+        size = np.maximum(n_digits - _TOP, 0)
+        begins = np.concatenate(([0], np.cumsum(size)))
+        word = np.repeat(np.arange(len(numbers)), size)
+        rest = begins[word + 1] - np.arange(begins[-1])  # digits that are still unknown
+        known = numbers[word] >> rest
+        odds = self._odds(*(self._below(part << (rest - 1)) for part in (2 * known, 2 * known + 1, 2 * known + 2)))
+        node = (1 << n_digits[word]) + known
+        return self.n_vectors + _shared(node, self.n_vectors), odds, (numbers[word] >> (rest - 1) & 1).astype(bool), begins
+
+    def predict(self, numbers: np.ndarray, context: np.ndarray, places: np.ndarray,
+                squares: np.ndarray | None = None) -> np.ndarray:
+        """Log-probability of each word; with ``squares``, also learn from them.
+
+        ``context`` lists the context words in text order, with gaps between
+        texts, and ``places`` says where each word stands in it.
+
+        The words of a batch are ordered by length. All words of one length share
+        the few vectors of their top steps, so these are matrix products; the
+        vectors of later steps are looked up one by one.
+        """
         used, which = np.unique(numbers, return_inverse=True)
-        vector, odds, digit, begins = self.steps(used)
-        n_digits = np.diff(begins)
+        n_digits = np.frexp(used.astype(float))[1] - 1
+        vector, odds, digit, begins = self.late_steps(used, n_digits)
+        leading = np.where(n_digits > _TOP, used >> np.maximum(n_digits - _TOP, 0), used << np.maximum(_TOP - n_digits, 0))
+        at_lengths = len(self.values) - _LENGTHS
+        at_tops = at_lengths - (_LENGTHS << _TOP)
+        tops = self.values[at_tops:at_lengths].reshape(_LENGTHS, 1 << _TOP, _WIDTH)
+        contexts = self.values[:self.n_vectors].reshape(-1, len(_AROUND) * _WIDTH)
         found = np.zeros(len(numbers))
         for i in range(0, len(numbers), _BATCH):
-            own, near = which[i:i + _BATCH], around[:, i:i + _BATCH]
+            own = which[i:i + _BATCH]
+            order = np.argsort(n_digits[own].astype(np.uint8), kind="stable")
+            own, place = own[order], places[i:i + _BATCH]
+            near = context[place[0] - _REACH:place[-1] + _REACH + 1]
+            place = place[order] - place[0]
             size = n_digits[own]
-            first = np.cumsum(size) - size
-            step = np.arange(size.sum()) + np.repeat(begins[own] - first, size)
-            hidden = np.take(self.values, near[0], axis=0)
-            for other in near[1:]:
-                hidden += np.take(self.values, other, axis=0)
-            hidden = np.tanh(hidden)
+            parts = np.take(contexts, near, axis=0)
+            hidden = np.zeros((len(near) - 2 * _REACH, _WIDTH), np.float32)
+            for j, step in enumerate(_AROUND):
+                hidden += parts[_REACH + step:len(near) - _REACH + step, j * _WIDTH:(j + 1) * _WIDTH]
+            hidden = np.tanh(np.take(hidden, place, axis=0))
             hidden[:, -1] = 1
-            logits = hidden @ self.values[-_LENGTHS:].T + self.lengths
-            logits -= logits.max(axis=1, keepdims=True)
+            logits = self.values[at_lengths:] @ hidden.T + self.lengths[:, None]
+            logits -= logits.max(axis=0)
             share = np.exp(logits)
-            total = share.sum(axis=1, keepdims=True)
+            total = share.sum(axis=0)
             row = np.arange(len(own))
-            seen, weights = np.repeat(hidden, size, axis=0), np.take(self.values, vector[step], axis=0)
-            score = odds[step] + np.einsum("ij,ij->i", seen, weights)
-            wrong = np.where(digit[step], -score, score)
-            loss = np.maximum(wrong, 0) + np.log1p(np.exp(-np.abs(wrong)))
-            found[i:i + _BATCH] = logits[row, size] - np.log(total[:, 0]) - np.add.reduceat(loss, first)
+
+            ends = np.searchsorted(size, np.arange(_LENGTHS + 1))
+            groups = [(n, slice(ends[n], ends[n + 1])) for n in np.unique(size)]
+            scores = np.empty((len(own), 1 << _TOP), np.float32)
+            for n, words in groups:
+                np.matmul(hidden[words], tops[n].T, out=scores[words])
+            bits = leading[own][:, None] >> np.arange(_TOP, -1, -1)
+            step = bits[:, :-1] + (row << _TOP)[:, None]
+            top_digit, real = (bits[:, 1:] & 1).astype(bool), np.arange(_TOP) < size[:, None]
+            top_score = scores.ravel()[step] + self.top_odds[size[:, None], bits[:, :-1]]
+            gain = logits[size, row] - np.log(total) - (_loss(top_score, top_digit) * real).sum(axis=1)
+
+            late = ends[_TOP + 1]  # words from here on have later steps
+            n_late = size[late:] - _TOP
+            first = np.cumsum(n_late) - n_late
+            if len(n_late):
+                at = np.arange(n_late.sum()) + np.repeat(begins[own[late:]] - first, n_late)
+                seen, weights = np.repeat(hidden[late:], n_late, axis=0), np.take(self.values, vector[at], axis=0)
+                score = odds[at] + np.einsum("ij,ij->i", seen, weights)
+                gain[late:] -= np.add.reduceat(_loss(score, digit[at]), first)
+            found[i + order] = gain
             if squares is None:
                 continue
             share /= total
-            share[row, size] -= 1
-            slope = (1 / (1 + np.exp(-np.clip(score, -60, 60))) - digit[step]).astype(np.float32)[:, None]
-            inner = share @ self.values[-_LENGTHS:] + _run_sums(slope * weights, first)
+            share[size, row] -= 1
+            inner = share.T @ self.values[at_lengths:]
+            scores[:] = 0
+            scores.ravel()[step] = _slope(top_score, top_digit) * real
+            top_gradient = np.zeros_like(tops[:size[-1] + 1])
+            for n, words in groups:
+                inner[words] += scores[words] @ tops[n]
+                np.matmul(scores[words].T, hidden[words], out=top_gradient[n])
+            if len(n_late):
+                slope = _slope(score, digit[at])[:, None]
+                weights *= slope
+                inner[late:] += _run_sums(weights, first)
+                seen *= slope
+                self._move(squares, *_sums(vector[at], seen))
             inner *= 1 - hidden**2  # none for the bias
-            at = len(self.values) - _LENGTHS
-            self._move(squares, np.arange(at, at + _LENGTHS), share.T @ hidden)
-            self._move(squares, *_sums(vector[step], slope * seen))
-            self._move(squares, *_sums(near.ravel(), np.tile(inner, (len(near), 1))))
+            self._move(squares, slice(at_lengths, None), share @ hidden)
+            self._move(squares, slice(at_tops, at_tops + (len(top_gradient) << _TOP)), top_gradient.reshape(-1, _WIDTH))
+            spread = np.zeros((len(near) + 2 * _REACH, _WIDTH), np.float32)
+            spread[place + 2 * _REACH] = inner
+            for j, step in enumerate(_AROUND):
+                parts[:, j * _WIDTH:(j + 1) * _WIDTH] = spread[_REACH - step:_REACH - step + len(near)]
+            rows, gradient = _sums(near, parts)
+            rows = rows[:, None] * len(_AROUND) + np.arange(len(_AROUND))
+            self._move(squares, rows.ravel(), gradient.reshape(-1, _WIDTH))
         return found
 
-    def _move(self, squares: np.ndarray, rows: np.ndarray, gradient: np.ndarray) -> None:
+    def _move(self, squares: np.ndarray, rows: np.ndarray | slice, gradient: np.ndarray) -> None:
         """One Adagrad step with a common rate for each vector."""
         squares[rows] += np.einsum("ij,ij->i", gradient, gradient) / _WIDTH
-        self.values[rows] -= _RATE * gradient / np.sqrt(1 + squares[rows])[:, None]
+        gradient *= (_RATE / np.sqrt(1 + squares[rows]))[:, None]
+        if isinstance(rows, slice):
+            self.values[rows] -= gradient
+        else:  # copying each vector as one item is several times faster
+            item = f"V{self.values.itemsize * _WIDTH}"
+            self.values.view(item)[rows, 0] = (np.take(self.values, rows, axis=0) - gradient).view(item)[:, 0]
 
 
 def score_documents(docs: DataFrame, model: MaskedModel | None = None) -> DataFrame:
@@ -154,8 +211,8 @@ def score_documents(docs: DataFrame, model: MaskedModel | None = None) -> DataFr
     network = model.network
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, ends, numbers, around in _windows(batches, network.n_vectors):
-            total = np.concatenate(([0.0], np.cumsum(network.predict(numbers, around))))[ends]
+        for ids, ends, *words in _windows(batches, network.n_vectors):
+            total = np.concatenate(([0.0], np.cumsum(network.predict(*words))))[ends]
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array(np.diff(ends)), pa.array(np.diff(total))], ["doc_id", "n_words", "log_likelihood"])
 
@@ -187,7 +244,7 @@ def _count(docs: DataFrame) -> MaskedModel:
     before = np.concatenate(([0], np.cumsum(n * size))).astype(float)
     frequent = words.where(F.col("number") < _FREQUENT).select("word", "number").orderBy("word").toArrow()
     n_vectors = min(_MAX_VECTORS, max(64, 1 << int(2 * starts[-1]).bit_length()))
-    values = np.zeros((2 * n_vectors + _LENGTHS, _WIDTH), np.float32)
+    values = np.zeros((2 * n_vectors + (_LENGTHS << _TOP) + _LENGTHS, _WIDTH), np.float32)
     values[:n_vectors, :-1] = np.random.default_rng(0).normal(0, 0.3, (n_vectors, _WIDTH - 1))
     return MaskedModel(words.select("word", "number"), frequent["word"].to_numpy(), frequent["number"].to_numpy(),
                        starts, before, n_vectors, values)
@@ -235,8 +292,8 @@ def _learn(blocks: DataFrame, model: MaskedModel) -> None:
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Network(network.starts, network.before, network.n_vectors, network.values.copy())
         squares = np.zeros(len(own.values), np.float32)
-        for _, _, numbers, around in _windows(batches, own.n_vectors):
-            own.predict(numbers, around, squares)
+        for _, _, *words in _windows(batches, own.n_vectors):
+            own.predict(*words, squares)
         for at in range(0, len(squares), n_rows):
             rows = at + np.flatnonzero(squares[at:at + n_rows])
             if len(rows):
@@ -265,22 +322,17 @@ def _learn(blocks: DataFrame, model: MaskedModel) -> None:
 
 
 def _windows(batches: Iterator[pa.RecordBatch], n_vectors: int) -> Iterator[tuple]:
-    """Per block: document ids, offsets of the texts, word numbers and the context vectors around each word."""
-    size = n_vectors // len(_AROUND)  # vectors for each place around a word
+    """Per block: document ids, offsets of the texts, word numbers, context words with gaps between texts, and each word's place there."""
     for batch in batches:
         for k in range(batch.num_rows):
             ids, ends, codes, rare = (batch[name][k].values for name in ("ids", "ends", "codes", "rare"))
             ends, numbers = ends.to_numpy(), codes.to_numpy().astype(np.int64)
             if rare is not None:
                 numbers = np.where(numbers < 0, rare.to_numpy()[np.maximum(-numbers - 1, 0)], numbers)
-            row = np.repeat(np.arange(len(ids)), np.diff(ends))
-            own = _shared(numbers, size)
-            around = np.zeros((len(_AROUND), len(numbers)), np.int64)  # 0 stands for the places before and after the text
-            for j, step in enumerate(_AROUND):
-                here, there = (slice(-step, None), slice(None, step)) if step < 0 else (slice(None, -step), slice(step, None))
-                around[j][here] = np.where(row[here] == row[there], own[there], 0)
-                around[j] += j * size
-            yield ids, ends, numbers, around
+            places = np.arange(len(numbers)) + np.repeat(np.arange(1, len(ids) + 1) * _REACH, np.diff(ends))
+            context = np.zeros(len(numbers) + (len(ids) + 1) * _REACH, np.int64)  # 0 stands for the places around a text
+            context[places] = _shared(numbers, n_vectors // len(_AROUND))
+            yield ids, ends, numbers, context, places
 
 
 def _shared(numbers: np.ndarray, size: int) -> np.ndarray:
@@ -289,6 +341,16 @@ def _shared(numbers: np.ndarray, size: int) -> np.ndarray:
     return np.where(numbers < size, numbers, half + (mix(numbers.astype(np.uint64)) % np.uint64(half)).astype(np.int64))
 
 
+def _loss(score: np.ndarray, digit: np.ndarray) -> np.ndarray:
+    """Minus the log-probability of each binary digit."""
+    wrong = np.where(digit, -score, score)
+    return np.maximum(wrong, 0) + np.log(1 + np.exp(-np.abs(wrong)))
+
+
+def _slope(score: np.ndarray, digit: np.ndarray) -> np.ndarray:
+    return (1 / (1 + np.exp(-np.clip(score, -60, 60))) - digit).astype(np.float32)
+
+
 def _sums(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct rows and the sum of the values of each."""
     order = np.argsort(rows)

@@ -349,8 +349,8 @@ def test_language_model_tells_rare_words_apart_by_their_neighbours(spark):
     assert np.mean(seen) > np.mean(other) + 0.5
 
     network, last = model.network, int(model.starts[-2])
-    around = np.repeat([[5], [70], [900], [11]], last - 1, axis=1)
-    assert np.exp(network.predict(np.arange(2, last + 1), around)).sum() == pytest.approx(1, abs=1e-3)
+    context = np.tile([5, 70, 0, 900, 11], last - 1)  # the same neighbours for every word
+    assert np.exp(network.predict(np.arange(2, last + 1), context, np.arange(2, len(context), 5))).sum() == pytest.approx(1, abs=1e-3)
 
 
 def test_empty_tables(spark):
