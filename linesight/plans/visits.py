@@ -53,12 +53,16 @@ def page_path(line: Column | str = "line") -> Column:
     return F.substring_index(F.concat(F.get(parts, 2), F.get(parts, 3)), "?", 1)
 
 
+def located_hits(log: DataFrame) -> DataFrame:
+    """Every row of the access log as (entry_id, ip_num, event_time, page), each NULL where it cannot be read."""
+    parts = split_keep_empty("line", "|")
+    return log.select("entry_id", ipv4_to_number(F.get(parts, 1)).alias("ip_num"),
+                      parse_log_time(F.get(parts, 0)).alias("event_time"), page_path().alias("page"))
+
+
 def visit_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """The visits of every client address, by the time of its hits; late log rows join the visit they belong to."""
-    parts = split_keep_empty("line", "|")
-    hits = read_table(spark, folder, "access_log").select(
-        "entry_id", ipv4_to_number(F.get(parts, 1)).alias("ip_num"), parse_log_time(F.get(parts, 0)).alias("event_time"),
-        page_path().alias("page"))
+    hits = located_hits(read_table(spark, folder, "access_log"))
     return sessions(hits.where("ip_num is not null and event_time is not null"))
 
 
