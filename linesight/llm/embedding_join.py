@@ -2,10 +2,11 @@
 
 Unit vectors with a cosine of t lie sqrt(2 - 2t) apart. Vectors are sorted by
 the cells of a grid of that width on the leading principal dimensions and cut
-into blocks of consecutive vectors. Intervals of blocks are joined from the
-whole sequence downwards: two intervals whose bounding boxes are further apart
-than the grid width hold no link and are not looked into. Only the block pairs
-that are left are compared, one matrix product each.
+into blocks of consecutive vectors. Every task joins two parts of the stored
+blocks, which it reads itself, so no block is copied for its partners. Blocks
+whose bounding boxes are further apart than the grid width hold no link and
+are not compared. In the others, a bound from half of the dimensions comes
+first, and only vectors that may reach the threshold are compared in full.
 """
 
 from __future__ import annotations
@@ -19,12 +20,11 @@ from pyspark.sql import functions as F
 
 from linesight.llm.components import connected_components, local_components
 from linesight.llm.storage import stored
-from linesight.operators.ranking import number_rows
 
 MIN_COSINE = 0.95
 _GRID_DIMS, _BOX_DIMS = 4, 12
 _BLOCK_ROWS = 1024
-_FANOUT = 4
+_PART_BLOCKS = 16  # blocks in a file, so that the files can be dealt evenly
 
 
 def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
@@ -37,7 +37,9 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
     null, empty or zero, or hold null or non-finite numbers, and rows without
     a vec_id link with nothing.
     """
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("v"))
+    single = vectors.schema["embedding"].dataType.simpleString() == "array<float>"  # half as long, and exact
+    kind = "float" if single else "double"
+    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{kind}>").alias("v"))
     finite = F.forall("v", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x))
     usable = F.col("vec_id").isNotNull() & F.coalesce(finite & F.exists("v", lambda x: x != 0), F.lit(False))
     prints = [F.when(usable, F.xxhash64(F.lit(k), "v")).alias(f"h{k}") for k in (1, 2)]
@@ -47,9 +49,10 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
         F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies"), F.first("v").alias("v"))
     nodes = stored(nodes, "distinct-vectors")
     width = float(np.sqrt(max(0.0, 2 - 2 * min_cosine)))
-    blocks = _blocks(nodes, _principal_axes(nodes), width)
-    found = stored(_near_blocks(blocks, width).mapInArrow(
-        _compare(min_cosine), "node long, other long, n_links long"), "vector-links")
+    axes = _principal_axes(nodes)
+    found = stored(_near_blocks(_blocks(nodes, axes, width), width).mapInArrow(
+        _compare(min_cosine, axes, np.float32 if single else np.float64),
+        "node long, other long, n_links long"), "vector-links")
 
     groups = connected_components(found.where("other is not null").select(F.col("node").alias("a"), F.col("other").alias("b")))
     counts = found.where("other is null").groupBy("node").agg(F.sum("n_links").alias("n_others"))
@@ -63,12 +66,12 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
 
 
 def _principal_axes(nodes: DataFrame) -> np.ndarray:
-    """Leading principal axes of all unit vectors, as columns."""
+    """Principal axes of all unit vectors, as columns, those with the most spread first."""
     def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
         for batch in batches:
             if batch.num_rows:
-                unit = _unit(batch["v"])
+                unit = _unit(_matrix(batch["v"]))
                 unit = np.column_stack((np.ones(len(unit)), unit))
                 total = unit.T @ unit if total is None else total + unit.T @ unit
         if total is not None:
@@ -82,77 +85,68 @@ def _principal_axes(nodes: DataFrame) -> np.ndarray:
     total = np.array([value for _, value in found]).reshape(size, size)
     mean = total[0, 1:] / total[0, 0]
     _, axes = np.linalg.eigh(total[1:, 1:] / total[0, 0] - np.outer(mean, mean))
-    return axes[:, ::-1][:, :_BOX_DIMS]
+    return axes[:, ::-1]
 
 
 def _blocks(nodes: DataFrame, axes: np.ndarray, width: float) -> DataFrame:
     """Consecutive vectors in grid order: (block, nodes, copies, vectors, lo, hi)."""
     def cells(v: pa.Array) -> pa.Array:
-        grid = np.floor(_unit(v) @ axes[:, :_GRID_DIMS] / max(width, 1e-6)).astype(np.int64)
+        grid = np.floor(_unit(_matrix(v)) @ axes[:, :_GRID_DIMS] / max(width, 1e-6)).astype(np.int64)
         return pa.array(list(grid), pa.list_(pa.int64()))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, _BLOCK_ROWS):
                 part = batch.slice(at, _BLOCK_ROWS)
-                unit = _unit(part["v"])
-                place = unit @ axes
+                vectors = _matrix(part["v"])
+                place = _unit(vectors) @ axes[:, :_BOX_DIMS]
                 yield pa.RecordBatch.from_pydict({
-                    "first_cell": part["cell"].slice(0, 1), "first_node": part["node"].slice(0, 1),
-                    "nodes": pa.array([part["node"].to_numpy().tobytes()]),
-                    "copies": pa.array([part["copies"].to_numpy().tobytes()]), "vectors": pa.array([unit.tobytes()]),
+                    "block": part["node"].slice(0, 1), "nodes": pa.array([part["node"].to_numpy().tobytes()]),
+                    "copies": pa.array([part["copies"].to_numpy().tobytes()]), "vectors": pa.array([vectors.tobytes()]),
                     "lo": pa.array([place.min(0).tolist()]), "hi": pa.array([place.max(0).tolist()])})
 
     placed = nodes.select("node", "copies", "v", F.arrow_udf(cells, "array<long>")("v").alias("cell"))
-    ordered = placed.repartitionByRange("cell", "node").sortWithinPartitions("cell", "node")
-    blocks = stored(ordered.mapInArrow(cut, "first_cell array<long>, first_node long, nodes binary, copies binary, "
-                                            "vectors binary, lo array<double>, hi array<double>"), "vector-blocks")
-    numbers = number_rows(blocks.select("first_cell", "first_node"), [F.col("first_cell"), F.col("first_node")], "block")
-    return blocks.join(numbers.select("first_node", (F.col("block") - 1).alias("block")), "first_node")
+    n_parts = 1 + nodes.count() // (_PART_BLOCKS * _BLOCK_ROWS)
+    ordered = placed.repartitionByRange(n_parts, "cell", "node").sortWithinPartitions("cell", "node")
+    return stored(ordered.mapInArrow(
+        cut, "block long, nodes binary, copies binary, vectors binary, lo array<double>, hi array<double>"), "vector-blocks")
 
 
 def _near_blocks(blocks: DataFrame, width: float) -> DataFrame:
-    """Pairs of blocks that may hold a link, with their vectors."""
-    boxes = stored(blocks.select("block", "lo", "hi"), "boxes")
-    depth, n_blocks = 0, boxes.count()
-    while _FANOUT**depth < n_blocks:
-        depth += 1
-    pairs = boxes.sparkSession.createDataFrame([(0, 0)], "x long, y long")
-    dims = range(_BOX_DIMS)
-    for level in range(depth, -1, -1):
-        if level < depth:
-            for side in ("x", "y"):
-                pairs = pairs.withColumn(side, F.explode(F.sequence(F.col(side) * _FANOUT, F.col(side) * _FANOUT + _FANOUT - 1)))
-        interval = boxes.groupBy(F.floor(F.col("block") / _FANOUT**level).alias("at")).agg(
-            F.array(*[F.min(F.get("lo", F.lit(d))) for d in dims]).alias("lo"),
-            F.array(*[F.max(F.get("hi", F.lit(d))) for d in dims]).alias("hi"))
-        pairs = pairs.where("x <= y").join(interval.toDF("x", "lo_x", "hi_x"), "x").join(interval.toDF("y", "lo_y", "hi_y"), "y")
-        gaps = [F.greatest(F.lit(0.0), F.get("lo_x", F.lit(d)) - F.get("hi_y", F.lit(d)),
-                           F.get("lo_y", F.lit(d)) - F.get("hi_x", F.lit(d))) for d in dims]
-        apart = sum((F.coalesce(gap, F.lit(0.0)) ** 2 for gap in gaps), F.lit(0.0))
-        pairs = stored(pairs.where(apart <= width**2 + 1e-9).select("x", "y"), "near-blocks")
-    data = blocks.select("block", "nodes", "copies", "vectors")
-    return pairs.join(data.toDF("x", "nodes_x", "copies_x", "vectors_x"), "x").join(
-        data.toDF("y", "nodes_y", "copies_y", "vectors_y"), "y")
-
-
-def _compare(min_cosine: float):
+    """Pairs of blocks that may hold a link, with their vectors.
+
+    The hint has every task read its two parts of the stored blocks: nothing is shuffled or broadcast.
+    """
+    x, y = (blocks.toDF(*(f"{name}_{side}" for name in blocks.columns)) for side in "xy")
+    gaps = [F.greatest(F.lit(0.0), F.get("lo_x", F.lit(d)) - F.get("hi_y", F.lit(d)),
+                       F.get("lo_y", F.lit(d)) - F.get("hi_x", F.lit(d))) for d in range(_BOX_DIMS)]
+    apart = sum((F.coalesce(gap, F.lit(0.0)) ** 2 for gap in gaps), F.lit(0.0))
+    pairs = x.hint("shuffle_replicate_nl").join(y, (F.col("block_x") <= F.col("block_y")) & (apart <= width**2 + 1e-9))
+    return pairs.drop("lo_x", "hi_x", "lo_y", "hi_y")
+
+
+def _compare(min_cosine: float, axes: np.ndarray, kind: type):
     """Counts the links of each vector in a pair of blocks, and spans their groups with links."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                pair = {name: batch[name][row].as_py() for name in batch.schema.names}
-                ids = [np.frombuffer(pair[f"nodes_{s}"], np.int64) for s in "xy"]
-                copies = [np.frombuffer(pair[f"copies_{s}"], np.int64) for s in "xy"]
-                one, other = (np.frombuffer(pair[f"vectors_{s}"]).reshape(len(i), -1) for s, i in zip("xy", ids, strict=True))
-                near = one @ other.T >= min_cosine
-                if pair["x"] == pair["y"]:
+                pair = {name: np.frombuffer(batch[name][row].as_buffer(), np.int64)
+                        for name in ("nodes_x", "copies_x", "nodes_y", "copies_y")}
+                one, other = (_unit(np.frombuffer(batch[f"vectors_{s}"][row].as_buffer(), kind).reshape(len(pair[f"nodes_{s}"]), -1))
+                              for s in "xy")
+                same = batch["block_x"][row] == batch["block_y"][row]
+                x, y = _candidates(one, other, min_cosine, axes, same)
+                if not len(x):
+                    continue
+                near = one[x] @ other[y].T >= min_cosine
+                ids, copies = (pair["nodes_x"][x], pair["nodes_y"][y]), (pair["copies_x"][x], pair["copies_y"][y])
+                if same:
                     np.fill_diagonal(near, False)
                     both, linked, counts = ids[0], near | near.T, near @ copies[0]
                 else:
                     both = np.concatenate(ids)
                     linked = np.zeros((len(both), len(both)), dtype=bool)
-                    linked[:len(one), len(one):] = near
+                    linked[:len(x), len(x):] = near
                     linked |= linked.T
                     counts = np.concatenate((near @ copies[1], near.T @ copies[0]))
                 some = np.flatnonzero(counts)
@@ -166,8 +160,33 @@ def _compare(min_cosine: float):
     return compare
 
 
-def _unit(v: pa.Array) -> np.ndarray:
+def _candidates(one: np.ndarray, other: np.ndarray, min_cosine: float, axes: np.ndarray, same: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the vectors on both sides that may have a link; equal ones for a block with itself.
+
+    Along the axes left out, a product is at most that of the two lengths there.
+    """
+    sides = []
+    for unit in (one, other):
+        lead = unit @ axes[:, :axes.shape[1] // 2]
+        rest = np.sqrt(np.maximum(0, 1 - np.einsum("ij,ij->i", lead, lead)))
+        sides.append(np.column_stack((lead, rest)).astype(np.float32))
+    bound = sides[0] @ sides[1].T
+    if same:
+        np.fill_diagonal(bound, -1)
+    least = min_cosine - 1e-4  # more than single precision can lose
+    x = np.flatnonzero(bound.max(axis=1) >= least)
+    y = np.flatnonzero(bound[x].max(axis=0, initial=-1) >= least)
+    if same:
+        x = y = np.union1d(x, y)
+    return x, y
+
+
+def _matrix(v: pa.Array) -> np.ndarray:
+    return v.flatten().to_numpy(zero_copy_only=False).reshape(len(v), -1)
+
+
+def _unit(rows: np.ndarray) -> np.ndarray:
     """Rows scaled to length one; first by their largest number, so that no square overflows."""
-    rows = v.flatten().to_numpy(zero_copy_only=False).reshape(len(v), -1)
-    rows = rows / np.abs(rows).max(axis=1, keepdims=True)
+    rows = rows.astype(np.float64)
+    rows /= np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)

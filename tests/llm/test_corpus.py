@@ -261,6 +261,15 @@ def test_near_vectors_match_all_pairs(spark, monkeypatch):
     assert sum(counts) > 100
 
 
+def test_near_vectors_send_no_block_to_its_partners(spark):
+    rng = np.random.default_rng(8)
+    nodes = spark.createDataFrame([(k, 1, v) for k, v in enumerate(rng.normal(size=(50, 16)).tolist())],
+                                  "node long, copies long, v array<double>")
+    blocks = embedding_join._blocks(nodes, np.eye(16), 0.3)
+    plan = embedding_join._near_blocks(blocks, 0.3)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+
+
 def test_benchmark_items_are_found(spark):
     rng = random.Random(8)
     words = [f"word{k}" for k in range(500)]
