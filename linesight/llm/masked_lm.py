@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +30,7 @@ from linesight.llm.word_hashes import mix, word_hashes
 from linesight.operators.ranking import number_rows
 
 _FIRST = 2  # number of the most frequent word, so that each has a digit to predict
-_FREQUENT = 1 << 17  # words whose numbers every task holds; those of all others are joined
+_FREQUENT = 1 << 20  # words whose numbers every task holds (16 MB); those of all others are joined
 _MAX_VECTORS = 1 << 17  # for steps, and again for context words; beyond it rare ones share vectors
 _LENGTHS = 32  # binary digits that a number may have
 _TOP = 7  # steps of each length whose vectors all words of that length share
@@ -253,7 +253,8 @@ def _count(docs: DataFrame) -> MaskedModel:
 def _numbered(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """Blocks of documents with the number of every word.
 
-    Rare words are listed once per block, and only these are joined.
+    Rare words are listed once per block, and only these are joined. The blocks
+    without their numbers are given up as soon as those with them are stored.
     """
     frequent, known = model.frequent, model.numbers
 
@@ -275,13 +276,17 @@ def _numbered(docs: DataFrame, model: MaskedModel) -> DataFrame:
                     ["block", "ids", "ends", "codes", "rare"])
                 block += 1
 
-    made = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        blocks, "block long, ids array<long>, ends array<long>, codes array<int>, rare array<long>"), "word-blocks")
+    made = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        blocks, "block long, ids array<long>, ends array<long>, codes array<int>, rare array<long>").persist(StorageLevel.DISK_ONLY)
     rare = made.select("block", F.posexplode("rare").alias("at", "word")).join(
         model.words.where(F.col("number") >= _FREQUENT), "word", "left")
     number = F.coalesce("number", F.lit(int(model.starts[-2])))
     rare = rare.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("at", number.alias("number")))).alias("found"))
-    return stored(made.drop("rare").join(rare.select("block", F.col("found.number").alias("rare")), "block", "left"), "numbered-words")
+    numbered = made.drop("rare").join(rare.select("block", F.col("found.number").alias("rare")), "block", "left")
+    try:
+        return stored(numbered, "numbered-words")
+    finally:
+        made.unpersist()
 
 
 def _learn(blocks: DataFrame, model: MaskedModel) -> None:

@@ -8,6 +8,7 @@ import random
 import re
 import zlib
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ from linesight.llm import (
     toxicity,
     url_filter,
 )
+from linesight.session import work_path
 
 # Columns that share names with those the operators use inside.
 _EXTRA = ["1 as row", "2 as keep", "'x' as node", "3 as text_hash", "4 as kept", "'y' as start"]
@@ -339,6 +341,15 @@ def test_language_model_prefers_the_order_it_has_seen(spark):
     assert seen[5000]["n_words"] == 0 and seen[5000]["mean_log_likelihood"] is None
 
 
+def test_language_model_stores_numbered_texts_once(spark):
+    root = Path(work_path(spark, "any").removeprefix("file:")).parent
+    before = set(root.glob("*"))
+    docs = documents(spark, [(k, f"some words of text {k}") for k in range(50)])
+    assert masked_lm.score_documents(docs).count() == 50
+    stored = [spark.read.parquet(str(path)).columns for path in set(root.glob("*")) - before]
+    assert sum("codes" in columns for columns in stored) == 1
+
+
 def test_language_model_tells_rare_words_apart_by_their_neighbours(spark):
     rng = random.Random(10)
     follow = rng.sample(range(4000), 4000)
