@@ -28,7 +28,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     A document that has no text left goes, as all it said stands in others. One
     that was empty before stays.
     """
-    kept = line_dedup.drop_repeated_lines(docs, line_dedup.repeated_line_bitmaps(docs))
+    # stored, so that no task holds one Python worker for the bitmaps and another for the texts
+    bitmaps = stored(line_dedup.repeated_line_bitmaps(docs), "line-bitmaps")
+    kept = line_dedup.drop_repeated_lines(docs, bitmaps)
     emptied = (F.col("n_dropped") > 0) & (F.coalesce(F.btrim("row.text", F.lit(" \t\n\x0b\f\r")), F.lit("")) == "")
     return kept.where(~emptied).select("row.*").withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 

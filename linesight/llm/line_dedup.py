@@ -69,7 +69,9 @@ def drop_repeated_lines(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """
     rows = docs.select(F.struct("*").alias("row"))
     rows = rows.withColumns({"doc_id": F.col("row.doc_id").cast("long"), "text_hash": F.xxhash64("row.text")})
-    kept = F.arrow_udf(_kept, "text string, n_lines long, n_dropped long")("row.text", "keep")
+    # a filter on the counts would otherwise run the function twice, in two Python workers for each task
+    once = F.arrow_udf(_kept, "text string, n_lines long, n_dropped long").asNondeterministic()
+    kept = once("row.text", "keep")
     rows = rows.join(bitmaps, ["doc_id", "text_hash"], "left").select("row", kept.alias("kept"))
     return rows.select(F.col("row").withField("text", F.col("kept.text")).alias("row"),
                        "kept.n_lines", "kept.n_dropped")

@@ -56,6 +56,12 @@ def test_each_stage_drops_what_it_should(spark, folder):
     assert all(left[k].text == before[k] and left[k].n_chars == len(before[k]) for k in range(60))
 
 
+def test_line_dedup_needs_one_python_worker_for_each_task(spark, folder):
+    docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))
+    kept = corpus_pipeline.drop_repeated_lines(spark, docs, folder)
+    assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_near_copies_leave_one_document_of_each_group(spark, folder):
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))
     kept = {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, folder).collect()}
