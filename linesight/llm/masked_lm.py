@@ -38,7 +38,8 @@ _WIDTH = 16  # the last place of a vector is its bias
 _AROUND = (-2, -1, 1, 2)
 _REACH = 2
 _BLOCK = 2048  # texts handled at once
-_BATCH = 4096
+_BATCH = 4096  # words learned from at once
+_SCORED = 16_384  # words scored at once
 _RATE = 0.1
 _TASK_WORDS = 5_000_000  # words that one training task should see at least
 
@@ -96,15 +97,16 @@ class Network:
         return self.n_vectors + _shared(node, self.n_vectors), odds, (numbers[word] >> (rest - 1) & 1).astype(bool), begins
 
     def predict(self, numbers: np.ndarray, context: np.ndarray, places: np.ndarray,
-                squares: np.ndarray | None = None) -> np.ndarray:
-        """Log-probability of each word; with ``squares``, also learn from them.
+                squares: np.ndarray | None = None) -> np.ndarray | None:
+        """Log-probability of each word; with ``squares``, learn from the words instead.
 
         ``context`` lists the context words in text order, with gaps between
         texts, and ``places`` says where each word stands in it.
 
         The words of a batch are ordered by length. All words of one length share
         the few vectors of their top steps, so these are matrix products; the
-        vectors of later steps are looked up one by one.
+        vectors of later steps are looked up one by one. The words that have a given
+        later step are the last ones of the batch, so each such step is one slice.
         """
         used, which = np.unique(numbers, return_inverse=True)
         n_digits = np.frexp(used.astype(float))[1] - 1
@@ -115,10 +117,11 @@ class Network:
         tops = self.values[at_tops:at_lengths].reshape(_LENGTHS, 1 << _TOP, _WIDTH)
         contexts = self.values[:self.n_vectors].reshape(-1, len(_AROUND) * _WIDTH)
         found = np.zeros(len(numbers))
-        for i in range(0, len(numbers), _BATCH):
-            own = which[i:i + _BATCH]
+        batch = _SCORED if squares is None else _BATCH
+        for i in range(0, len(numbers), batch):
+            own = which[i:i + batch]
             order = np.argsort(n_digits[own].astype(np.uint8), kind="stable")
-            own, place = own[order], places[i:i + _BATCH]
+            own, place = own[order], places[i:i + batch]
             near = context[place[0] - _REACH:place[-1] + _REACH + 1]
             place = place[order] - place[0]
             size = n_digits[own]
@@ -143,18 +146,19 @@ class Network:
             step = bits[:, :-1] + (row << _TOP)[:, None]
             top_digit, real = (bits[:, 1:] & 1).astype(bool), np.arange(_TOP) < size[:, None]
             top_score = scores.ravel()[step] + self.top_odds[size[:, None], bits[:, :-1]]
-            gain = logits[size, row] - np.log(total) - (_loss(top_score, top_digit) * real).sum(axis=1)
-
-            late = ends[_TOP + 1]  # words from here on have later steps
-            n_late = size[late:] - _TOP
-            first = np.cumsum(n_late) - n_late
-            if len(n_late):
-                at = np.arange(n_late.sum()) + np.repeat(begins[own[late:]] - first, n_late)
-                seen, weights = np.repeat(hidden[late:], n_late, axis=0), np.take(self.values, vector[at], axis=0)
+
+            late = ends[_TOP + 1:size[-1] + 1]  # the first word that has each later step
+            if len(late):
+                at = np.concatenate([begins[own[first:]] + j for j, first in enumerate(late)])
+                seen, weights = np.concatenate([hidden[first:] for first in late]), np.take(self.values, vector[at], axis=0)
                 score = odds[at] + np.einsum("ij,ij->i", seen, weights)
-                gain[late:] -= np.add.reduceat(_loss(score, digit[at]), first)
-            found[i + order] = gain
+                cuts = np.cumsum(len(own) - late)[:-1]
             if squares is None:
+                gain = logits[size, row] - np.log(total) - _total_loss(top_score, top_digit, real)
+                if len(late):
+                    for first, loss in zip(late, np.split(_loss(score, digit[at]), cuts), strict=True):
+                        gain[first:] -= loss
+                found[i + order] = gain
                 continue
             share /= total
             share[size, row] -= 1
@@ -165,10 +169,11 @@ class Network:
             for n, words in groups:
                 inner[words] += scores[words] @ tops[n]
                 np.matmul(scores[words].T, hidden[words], out=top_gradient[n])
-            if len(n_late):
+            if len(late):
                 slope = _slope(score, digit[at])[:, None]
                 weights *= slope
-                inner[late:] += _run_sums(weights, first)
+                for first, part in zip(late, np.split(weights, cuts), strict=True):
+                    inner[first:] += part
                 seen *= slope
                 self._move(squares, *_sums(vector[at], seen))
             inner *= 1 - hidden**2  # none for the bias
@@ -179,19 +184,21 @@ class Network:
             for j, step in enumerate(_AROUND):
                 parts[:, j * _WIDTH:(j + 1) * _WIDTH] = spread[_REACH - step:_REACH - step + len(near)]
             rows, gradient = _sums(near, parts)
-            rows = rows[:, None] * len(_AROUND) + np.arange(len(_AROUND))
-            self._move(squares, rows.ravel(), gradient.reshape(-1, _WIDTH))
-        return found
-
-    def _move(self, squares: np.ndarray, rows: np.ndarray | slice, gradient: np.ndarray) -> None:
-        """One Adagrad step with a common rate for each vector."""
-        squares[rows] += np.einsum("ij,ij->i", gradient, gradient) / _WIDTH
-        gradient *= (_RATE / np.sqrt(1 + squares[rows]))[:, None]
+            self._move(squares, rows, gradient, len(_AROUND))
+        return found if squares is None else None
+
+    def _move(self, squares: np.ndarray, rows: np.ndarray | slice, gradient: np.ndarray, n: int = 1) -> None:
+        """One Adagrad step with a common rate for each vector; a row holds ``n`` vectors."""
+        values, squares = self.values.reshape(-1, n * _WIDTH), squares.reshape(-1, n)
+        parts = gradient.reshape(-1, n, _WIDTH)
+        total = squares[rows] + np.einsum("ijk,ijk->ij", parts, parts) / _WIDTH
+        squares[rows] = total
+        parts *= (_RATE / np.sqrt(1 + total))[:, :, None]
         if isinstance(rows, slice):
-            self.values[rows] -= gradient
-        else:  # copying each vector as one item is several times faster
-            item = f"V{self.values.itemsize * _WIDTH}"
-            self.values.view(item)[rows, 0] = (np.take(self.values, rows, axis=0) - gradient).view(item)[:, 0]
+            values[rows] -= gradient
+        else:  # copying each row as one item is several times faster
+            item = f"V{values.itemsize * n * _WIDTH}"
+            values.view(item)[rows, 0] = (np.take(values, rows, axis=0) - gradient).view(item)[:, 0]
 
 
 def score_documents(docs: DataFrame, model: MaskedModel | None = None) -> DataFrame:
@@ -352,8 +359,14 @@ def _loss(score: np.ndarray, digit: np.ndarray) -> np.ndarray:
     return np.maximum(wrong, 0) + np.log(1 + np.exp(-np.abs(wrong)))
 
 
+def _total_loss(score: np.ndarray, digit: np.ndarray, real: np.ndarray) -> np.ndarray:
+    """The sum of the losses of each row's real digits, with one logarithm for a row."""
+    wrong = np.where(real, np.where(digit, -score, score), -np.inf)
+    return np.maximum(wrong, 0).sum(axis=1) + np.log((1 + np.exp(-np.abs(wrong))).prod(axis=1))
+
+
 def _slope(score: np.ndarray, digit: np.ndarray) -> np.ndarray:
-    return (1 / (1 + np.exp(-np.clip(score, -60, 60))) - digit).astype(np.float32)
+    return (0.5 + 0.5 * np.tanh(0.5 * score) - digit).astype(np.float32, copy=False)
 
 
 def _sums(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -361,9 +374,12 @@ def _sums(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     order = np.argsort(rows)
     rows = rows[order]
     first = np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1])))
-    return rows[first], _run_sums(np.take(values, order, axis=0), first)
-
-
-def _run_sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Sums of the runs of rows that begin at ``first``; adding pairs as complex numbers halves the time."""
-    return np.add.reduceat(values.view(np.complex64), first).view(np.float32)
+    size = np.diff(first, append=len(rows))
+    total = np.take(values, order[first], axis=0)
+    several = size > 1
+    if several.any():
+        again = np.take(values, order[np.repeat(several, size)], axis=0)
+        begins = np.cumsum(size[several]) - size[several]
+        # adding pairs as complex numbers halves the time
+        total[several] = np.add.reduceat(again.view(np.complex64), begins).view(np.float32)
+    return rows[first], total

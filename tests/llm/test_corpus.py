@@ -382,3 +382,15 @@ def test_empty_tables(spark):
                    packing.pack_documents(docs, path), embedding_join.near_vectors(none),
                    decontamination.contaminated_documents(docs, items), masked_lm.score_documents(docs)):
         assert result.collect() == []
+
+
+def test_learning_lowers_the_loss_without_scoring_every_word():
+    numbers = np.tile(np.array([2, 3, 300, 5000, 70, 2, 900, 3]), 300)
+    starts, before = np.array([2.0, 100.0, 10_000.0]), np.array([0.0, 9000.0, 20_000.0])
+    values = np.random.default_rng(1).normal(0, 0.1, (2 * 1024 + 32 * 128 + 32, 16)).astype(np.float32)
+    network = masked_lm.Network(starts, before, 1024, values)
+    places = np.arange(len(numbers)) + 2
+    words = numbers, np.pad(numbers % 256, 2), places
+    first = network.predict(*words).sum()
+    assert network.predict(*words, np.zeros(len(values), np.float32)) is None
+    assert network.predict(*words).sum() > first + 100
