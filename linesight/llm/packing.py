@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import pairwise
 
@@ -31,14 +31,16 @@ END_ID = 0
 _CACHE_ENTRIES = 600_000
 _FIT_STEPS = 300
 _PART_BYTES = 4_000_000  # text encoded at once
-_LONG_WORD = 40  # characters; such words are not remembered
+_LONG_WORD = 40  # characters; longer words are not remembered
 # A space before a visible character always starts a new token.
 _WORD_SPACE = re.compile(r" (?=\S)")
 _JOINED_SPACE = r" ([\x09-\x0D\x1C-\x20\x{85}\p{Z}]|$)"  # any other space (RE2)
-# Latin letters, then ASCII marks other than the apostrophe: two parts to a tokenizer.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]{1,39})([!-&(-/:-@]{0,39})")
+# Latin letters, then ASCII marks other than the apostrophe: two parts to a tokenizer (RE2).
+_PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]{1,39})(?P<marks>[!-&(-/:-@]{0,39})$"
 # Byte-level vocabularies write bytes that do not print as the letters from U+0100 on.
-_BYTE_LETTERS = {byte: chr(256 + n) for n, byte in enumerate([*range(33), *range(127, 161), 173])}
+_BYTE_LETTERS = np.arange(256, dtype="<u4")
+_BYTE_LETTERS[[*range(33), *range(127, 161), 173]] = np.arange(256, 324)
+_BYTE_LETTERS[10] = 10  # stands between words here, never in them
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS,
@@ -180,35 +182,33 @@ def _encoder(path: str):
     """A function from an array of texts to their ids, as little-endian 32-bit bytes.
 
     Texts are cut where a space opens a new token, and each word is encoded
-    once. Most of the time of encoding a new word goes to finding its parts,
-    so words of letters and closing marks go straight to the merge rules. The
-    words are forgotten with the function, so a worker that goes on to other
-    tasks doesn't keep them.
+    once. Most of the time of encoding a new word goes to finding its parts, so
+    words of letters and closing marks are cut for a whole array at once, and
+    their parts go straight to the merge rules. The parts are forgotten with the
+    function, so a worker that goes on to other tasks doesn't keep them.
     """
     tokenizer = _tokenizer(path)
     merge = tokenizer.model.tokenize
-    known: dict[str, bytes] = {}  # ids of a word behind a space
+    known: dict[str, bytes] = {}  # ids of a word behind a space, or of marks behind letters
 
-    def alone(texts: list[str]) -> list[bytes]:
+    def whole(texts: list[str]) -> list[bytes]:
         return [array("I", found.ids).tobytes() for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    @lru_cache(maxsize=_CACHE_ENTRIES // 4)
-    def part(text: str) -> bytes:
-        if text.isascii():  # letters and marks, of which only the space is written otherwise
-            text = text.replace(" ", _BYTE_LETTERS[32])
-        else:
-            text = text.encode().decode("latin-1").translate(_BYTE_LETTERS)
-        return array("I", [token.id for token in merge(text)]).tobytes()
-
-    def learn(new: set[str]) -> None:
-        others = []
-        for word in new:
-            if found := _PLAIN_WORD.fullmatch(word):
-                letters, marks = found.groups()
-                known[word] = part(" " + letters) + part(marks) if marks else part(" " + letters)
-            else:
-                others.append(word)
-        known.update(zip(others, alone([" " + word for word in others]), strict=True))
+    def merged(texts: list[str]) -> list[bytes]:
+        written = _BYTE_LETTERS[np.frombuffer("\n".join(texts).encode(), np.uint8)].tobytes().decode("utf-32-le")
+        return [array("I", [token.id for token in merge(text)]).tobytes() for text in written.split("\n")]
+
+    def remembered(texts: pa.Array, encode_new: Callable[[list[str]], list[bytes]]) -> pa.Array:
+        texts = texts.dictionary_encode()
+        names = texts.dictionary.to_numpy(zero_copy_only=False).tolist()  # faster than to_pylist
+        ids = [*map(known.get, names)]
+        places = [k for k, found in enumerate(ids) if found is None]
+        new = [names[k] for k in places]
+        for k, text, found in zip(places, new, encode_new(new) if new else [], strict=True):
+            ids[k] = found
+            if len(text) <= _LONG_WORD:
+                known[text] = found
+        return pa.array(ids, pa.large_binary()).take(texts.indices)
 
     def encode(texts: pa.StringArray) -> list[bytes]:
         if len(known) > _CACHE_ENTRIES:
@@ -218,18 +218,24 @@ def _encoder(path: str):
         else:
             split = pc.split_pattern(texts, " ")
         first, words = split.offsets.to_numpy(), split.flatten()
-        openings = alone(words.take(pa.array(first[:-1])).to_pylist())
+        openings = whole(words.take(pa.array(first[:-1])).to_pylist())
         words = words.dictionary_encode()
-        names = words.dictionary.to_numpy(zero_copy_only=False).tolist()  # faster than to_pylist
-        codes = words.indices.to_numpy().copy()
-        new = set(names).difference(known)
-        learn(new)
-        values = [*map(known.__getitem__, names), *openings]
-        codes[first[:-1]] = np.arange(len(names), len(values))
-        for word in new:
-            if len(word) >= _LONG_WORD:
-                del known[word]
-        ids = pa.array(values, pa.large_binary()).take(pa.array(codes))
+        distinct, codes = words.dictionary, words.indices.to_numpy().copy()
+        plain = pc.extract_regex(distinct, _PLAIN_WORD)
+        others = distinct.filter(plain.is_null())
+        letters, marks = plain.drop_null().flatten()
+        space, nothing = pa.scalar(" "), pa.scalar("")
+        values = pa.concat_arrays([
+            pc.binary_join_element_wise(remembered(pc.binary_join_element_wise(space, letters, nothing), merged),
+                                        remembered(marks, merged), pa.scalar(b"", pa.large_binary())),
+            remembered(pc.binary_join_element_wise(space, others, nothing), whole),
+            pa.array(openings, pa.large_binary())])
+        place = np.argsort(plain.is_null().to_numpy(zero_copy_only=False), kind="stable")  # plain words first
+        at = np.empty(len(place), codes.dtype)
+        at[place] = np.arange(len(place))
+        codes = at[codes]
+        codes[first[:-1]] = np.arange(len(distinct), len(values))
+        ids = values.take(pa.array(codes))
         return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), pa.scalar(b"", pa.large_binary())).to_pylist()
 
     return encode

@@ -133,6 +133,23 @@ def test_a_large_group_of_near_copies_is_joined(spark):
     assert found == dict(enumerate(labels.tolist()))
 
 
+def test_words_cut_for_a_whole_array_have_the_tokenizer_ids():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    rng = random.Random(12)
+    # made-up words of letters, marks and scripts that a tokenizer cuts in different places
+    pieces = ["the", "ing", "B", "é", "ÿ", "À", "ß", "×", "'", "'s", ",", "...", "!", "1", "中", "🙂", "\n", "x" * 39]
+    texts = [" ".join("".join(rng.choices(pieces, k=rng.randint(1, 5))) for _ in range(rng.randint(1, 8))) for _ in range(3000)]
+    texts += ["", "é", "the the, the", "a  b ", "a \n b"]
+    encode = packing._encoder(path)
+    found = [ids for k in range(0, len(texts), 700) for ids in encode(pa.array(texts[k:k + 700]))]
+    for text, ids in zip(texts, found, strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packed_pieces_fill_sequences_without_gaps(spark):
     from tokenizers import Tokenizer
 
