@@ -17,6 +17,7 @@ tasks learned about it.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import copy
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,7 +35,10 @@ _FREQUENT = 1 << 20  # words whose numbers every task holds (16 MB); those of al
 _MAX_VECTORS = 1 << 17  # for steps, and again for context words; beyond it rare ones share vectors
 _LENGTHS = 32  # binary digits that a number may have
 _TOP = 7  # steps of each length whose vectors all words of that length share
+_LISTED = 1 << 20  # steps whose odds by counts every task lists (4 MB)
+_CERTAIN = 50  # log-odds of a step that a word does not have
 _WIDTH = 16  # the last place of a vector is its bias
+_ONES = np.ones(_WIDTH, np.float32)  # sums rows as a matrix product, which is faster
 _AROUND = (-2, -1, 1, 2)
 _REACH = 2
 _BLOCK = 2048  # texts handled at once
@@ -71,30 +75,52 @@ class Network:
     values: np.ndarray
 
     def __post_init__(self) -> None:
-        cuts = self._below(2.0 ** np.arange(_LENGTHS + 1))
+        cuts = self._below(2.0 ** np.arange(int(self.starts[-1]).bit_length() + 1))
         self.lengths = np.log(np.maximum(np.diff(cuts), 1e-9)).astype(np.float32)
-        length, known = np.arange(_LENGTHS)[:, None], np.arange(1 << _TOP)[None, :]
-        left = np.maximum(length - np.frexp(np.maximum(known, 1).astype(float))[1] + 1, 1)
-        self.top_odds = self._odds(*(self._below(part * 2.0 ** (left - 1)) for part in (2 * known, 2 * known + 1, 2 * known + 2)))
+        # for each length and its digits after the leading one: the top steps, and their digits as signs
+        length, digits = (x.ravel()[:, None] for x in np.mgrid[:_LENGTHS, 1 << _TOP:2 << _TOP])
+        left = length - np.arange(_TOP)  # digits still unknown at each step
+        child = digits >> np.arange(_TOP - 1, -1, -1)
+        self.top_steps = np.where(left > 0, child >> 1, 0)
+        self.top_signs = np.where(left > 0, 2 * (child & 1) - 1, 0).astype(np.float32)
+        self.top_odds = np.where(left > 0, self.top_signs * self._odds(child >> 1, np.maximum(left, 1)), _CERTAIN).astype(np.float32)
+        self.odds = self._step_odds(np.arange(min(_LISTED, 2 << int(self.starts[-1]).bit_length())))  # of all but very rare words
 
     def _below(self, numbers: np.ndarray) -> np.ndarray:
         """Occurrences of all words with lower numbers."""
         return np.interp(numbers, self.starts, self.before)
 
-    @staticmethod
-    def _odds(low: np.ndarray, middle: np.ndarray, high: np.ndarray) -> np.ndarray:
+    def _odds(self, known: np.ndarray, left: np.ndarray) -> np.ndarray:
+        """Log-odds by counts that the next digit is 1, after the digits ``known`` and with ``left`` digits to come."""
+        half = 2.0 ** (left - 1)
+        low, middle, high = (self._below(part * half) for part in (2 * known, 2 * known + 1, 2 * known + 2))
         return np.log(np.maximum(high - middle, 1e-9) / np.maximum(middle - low, 1e-9)).astype(np.float32)
 
-    def late_steps(self, numbers: np.ndarray, n_digits: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Vector, log-odds by counts and digit of each step after the top ones, and where each word's steps begin."""
-        size = np.maximum(n_digits - _TOP, 0)
-        begins = np.concatenate(([0], np.cumsum(size)))
-        word = np.repeat(np.arange(len(numbers)), size)
-        rest = begins[word + 1] - np.arange(begins[-1])  # digits that are still unknown
-        known = numbers[word] >> rest
-        odds = self._odds(*(self._below(part << (rest - 1)) for part in (2 * known, 2 * known + 1, 2 * known + 2)))
-        node = (1 << n_digits[word]) + known
-        return self.n_vectors + _shared(node, self.n_vectors), odds, (numbers[word] >> (rest - 1) & 1).astype(bool), begins
+    def _step_odds(self, step: np.ndarray) -> np.ndarray:
+        """The same for steps numbered by 2 ** length + known digits."""
+        length = np.frexp(np.maximum(step, 1).astype(float))[1].astype(np.int64) - 1
+        known = step - (1 << length)
+        left = np.maximum(length + 1 - np.frexp(np.maximum(known, 1).astype(float))[1], 1)
+        start = known << left
+        following = np.searchsorted(self.starts, start, side="right")
+        mixed = np.flatnonzero(self.starts.take(following, mode="clip") < start + (1 << left))  # others part equally frequent words
+        odds = np.zeros(len(step), np.float32)
+        odds[mixed] = self._odds(known[mixed], left[mixed])
+        return odds
+
+    def _late_steps(self, numbers: np.ndarray, size: np.ndarray, late: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Vector, digit as a sign, and signed log-odds by counts of each step after the top ones."""
+        base = 1 << size
+        child = np.concatenate([numbers[first:] >> (size[first:] - (_TOP + 1 + j)) for j, first in enumerate(late)])
+        step = np.concatenate([base[first:] for first in late])
+        step += child >> 1
+        sign = ((child & 1) * 2 - 1).astype(np.float32)
+        odds = self.odds.take(step, mode="clip")
+        if 2 << size[-1] > len(self.odds):
+            rare = np.flatnonzero(step >= len(self.odds))
+            odds[rare] = self._step_odds(step[rare])
+        odds *= sign
+        return self.n_vectors + _shared(step, self.n_vectors), sign, odds
 
     def predict(self, numbers: np.ndarray, context: np.ndarray, places: np.ndarray,
                 squares: np.ndarray | None = None) -> np.ndarray | None:
@@ -108,97 +134,103 @@ class Network:
         vectors of later steps are looked up one by one. The words that have a given
         later step are the last ones of the batch, so each such step is one slice.
         """
-        used, which = np.unique(numbers, return_inverse=True)
-        n_digits = np.frexp(used.astype(float))[1] - 1
-        vector, odds, digit, begins = self.late_steps(used, n_digits)
-        leading = np.where(n_digits > _TOP, used >> np.maximum(n_digits - _TOP, 0), used << np.maximum(_TOP - n_digits, 0))
         at_lengths = len(self.values) - _LENGTHS
         at_tops = at_lengths - (_LENGTHS << _TOP)
         tops = self.values[at_tops:at_lengths].reshape(_LENGTHS, 1 << _TOP, _WIDTH)
-        contexts = self.values[:self.n_vectors].reshape(-1, len(_AROUND) * _WIDTH)
+        lengths = self.values[at_lengths:at_lengths + len(self.lengths)]
+        n_digits = np.frexp(numbers.astype(np.float64))[1] - 1
         found = np.zeros(len(numbers))
         batch = _SCORED if squares is None else _BATCH
         for i in range(0, len(numbers), batch):
-            own = which[i:i + batch]
-            order = np.argsort(n_digits[own].astype(np.uint8), kind="stable")
-            own, place = own[order], places[i:i + batch]
+            size, place = n_digits[i:i + batch], places[i:i + batch]
+            order = np.argsort(size.astype(np.uint8), kind="stable")
             near = context[place[0] - _REACH:place[-1] + _REACH + 1]
-            place = place[order] - place[0]
-            size = n_digits[own]
-            parts = np.take(contexts, near, axis=0)
-            hidden = np.zeros((len(near) - 2 * _REACH, _WIDTH), np.float32)
+            own, size, place = numbers[i:i + batch][order], size[order].astype(np.int64), place[order] - place[0]
+            hidden = np.zeros((len(own), _WIDTH), np.float32)
             for j, step in enumerate(_AROUND):
-                hidden += parts[_REACH + step:len(near) - _REACH + step, j * _WIDTH:(j + 1) * _WIDTH]
-            hidden = np.tanh(np.take(hidden, place, axis=0))
+                hidden += np.take(self.values, near[place + (_REACH + step)] * len(_AROUND) + j, axis=0)
+            np.tanh(hidden, out=hidden)
             hidden[:, -1] = 1
-            logits = self.values[at_lengths:] @ hidden.T + self.lengths[:, None]
-            logits -= logits.max(axis=0)
-            share = np.exp(logits)
-            total = share.sum(axis=0)
+            share = lengths @ hidden.T
+            share += self.lengths[:, None]
+            share -= share.max(axis=0)
             row = np.arange(len(own))
+            chosen = share[size, row] if squares is None else None
+            np.exp(share, out=share)
+            total = share.sum(axis=0)
 
             ends = np.searchsorted(size, np.arange(_LENGTHS + 1))
-            groups = [(n, slice(ends[n], ends[n + 1])) for n in np.unique(size)]
+            groups = [(n, slice(ends[n], ends[n + 1]), min(1 << n, 1 << _TOP)) for n in range(size[0], size[-1] + 1) if ends[n] < ends[n + 1]]
             scores = np.empty((len(own), 1 << _TOP), np.float32)
-            for n, words in groups:
-                np.matmul(hidden[words], tops[n].T, out=scores[words])
-            bits = leading[own][:, None] >> np.arange(_TOP, -1, -1)
-            step = bits[:, :-1] + (row << _TOP)[:, None]
-            top_digit, real = (bits[:, 1:] & 1).astype(bool), np.arange(_TOP) < size[:, None]
-            top_score = scores.ravel()[step] + self.top_odds[size[:, None], bits[:, :-1]]
+            for n, words, width in groups:
+                np.matmul(hidden[words], tops[n, :width].T, out=scores[words, :width])
+            leading = (own << _TOP >> size) + ((size - 1) << _TOP)
+            steps = np.take(self.top_steps, leading, axis=0)
+            steps += (row << _TOP)[:, None]
+            signs = np.take(self.top_signs, leading, axis=0)
+            top_score = scores.ravel().take(steps)
+            top_score *= signs
+            top_score += np.take(self.top_odds, leading, axis=0)
 
             late = ends[_TOP + 1:size[-1] + 1]  # the first word that has each later step
             if len(late):
-                at = np.concatenate([begins[own[first:]] + j for j, first in enumerate(late)])
-                seen, weights = np.concatenate([hidden[first:] for first in late]), np.take(self.values, vector[at], axis=0)
-                score = odds[at] + np.einsum("ij,ij->i", seen, weights)
-                cuts = np.cumsum(len(own) - late)[:-1]
+                vector, sign, score = self._late_steps(own, size, late)
+                weights = np.take(self.values, vector, axis=0)
+                cuts = np.concatenate(([0], np.cumsum(len(own) - late)))
+                slices = [(first, slice(*cuts[j:j + 2])) for j, first in enumerate(late)]
+                seen = np.empty_like(weights)
+                for first, part in slices:
+                    np.multiply(hidden[first:], weights[part], out=seen[part])
+                score += seen @ _ONES * sign
             if squares is None:
-                gain = logits[size, row] - np.log(total) - _total_loss(top_score, top_digit, real)
+                gain = chosen - np.log(total) - _loss(top_score) @ np.ones(_TOP, np.float32)
                 if len(late):
-                    for first, loss in zip(late, np.split(_loss(score, digit[at]), cuts), strict=True):
-                        gain[first:] -= loss
+                    loss = _loss(score)
+                    for first, part in slices:
+                        gain[first:] -= loss[part]
                 found[i + order] = gain
                 continue
             share /= total
             share[size, row] -= 1
-            inner = share.T @ self.values[at_lengths:]
+            inner = share.T @ lengths
             scores[:] = 0
-            scores.ravel()[step] = _slope(top_score, top_digit) * real
+            scores.ravel()[steps] = _slope(top_score, signs)
             top_gradient = np.zeros_like(tops[:size[-1] + 1])
-            for n, words in groups:
-                inner[words] += scores[words] @ tops[n]
-                np.matmul(scores[words].T, hidden[words], out=top_gradient[n])
+            for n, words, width in groups:
+                inner[words] += scores[words, :width] @ tops[n, :width]
+                np.matmul(scores[words, :width].T, hidden[words], out=top_gradient[n, :width])
             if len(late):
-                slope = _slope(score, digit[at])[:, None]
-                weights *= slope
-                for first, part in zip(late, np.split(weights, cuts), strict=True):
-                    inner[first:] += part
-                seen *= slope
-                self._move(squares, *_sums(vector[at], seen))
+                slope = _slope(score, sign)
+                weights *= slope[:, None]
+                for first, part in slices:
+                    inner[first:] += weights[part]
+                vector, order = _sorted(vector)
+                seen = np.take(hidden, np.concatenate([row[first:] for first in late])[order], axis=0)
+                seen *= slope[order][:, None]
+                self._move(squares, *_sums(vector, seen))
             inner *= 1 - hidden**2  # none for the bias
-            self._move(squares, slice(at_lengths, None), share @ hidden)
+            self._move(squares, slice(at_lengths, at_lengths + len(lengths)), share @ hidden)
             self._move(squares, slice(at_tops, at_tops + (len(top_gradient) << _TOP)), top_gradient.reshape(-1, _WIDTH))
             spread = np.zeros((len(near) + 2 * _REACH, _WIDTH), np.float32)
             spread[place + 2 * _REACH] = inner
-            for j, step in enumerate(_AROUND):
-                parts[:, j * _WIDTH:(j + 1) * _WIDTH] = spread[_REACH - step:_REACH - step + len(near)]
-            rows, gradient = _sums(near, parts)
-            self._move(squares, rows, gradient, len(_AROUND))
+            near, order = _sorted(near)
+            parts = np.take(spread, order[:, None] + (_REACH - np.array(_AROUND)), axis=0)
+            self._move(squares, *_sums(near, parts.reshape(len(near), -1)), len(_AROUND))
         return found if squares is None else None
 
     def _move(self, squares: np.ndarray, rows: np.ndarray | slice, gradient: np.ndarray, n: int = 1) -> None:
         """One Adagrad step with a common rate for each vector; a row holds ``n`` vectors."""
         values, squares = self.values.reshape(-1, n * _WIDTH), squares.reshape(-1, n)
         parts = gradient.reshape(-1, n, _WIDTH)
-        total = squares[rows] + np.einsum("ijk,ijk->ij", parts, parts) / _WIDTH
+        total = squares[rows] + ((gradient**2).reshape(-1, _WIDTH) @ _ONES).reshape(-1, n) / _WIDTH
         squares[rows] = total
         parts *= (_RATE / np.sqrt(1 + total))[:, :, None]
         if isinstance(rows, slice):
             values[rows] -= gradient
-        else:  # copying each row as one item is several times faster
-            item = f"V{values.itemsize * n * _WIDTH}"
-            values.view(item)[rows, 0] = (np.take(values, rows, axis=0) - gradient).view(item)[:, 0]
+        else:
+            moved = np.take(values, rows, axis=0)
+            moved -= gradient
+            _put(values, rows, moved)
 
 
 def score_documents(docs: DataFrame, model: MaskedModel | None = None) -> DataFrame:
@@ -271,7 +303,7 @@ def _numbered(docs: DataFrame, model: MaskedModel) -> DataFrame:
             for at in range(0, batch.num_rows, _BLOCK):
                 part = batch.slice(at, _BLOCK)
                 words, ends = word_hashes(part["text"])
-                used, which = np.unique(words.view(np.int64), return_inverse=True)
+                used, which = _distinct(words.view(np.int64))
                 place = np.minimum(np.searchsorted(frequent, used), max(len(frequent) - 1, 0))
                 common = frequent[place] == used if len(frequent) else np.zeros(len(used), bool)
                 codes = -np.cumsum(~common)  # rare words count down from -1
@@ -302,7 +334,8 @@ def _learn(blocks: DataFrame, model: MaskedModel) -> None:
     n_rows = 1024
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = Network(network.starts, network.before, network.n_vectors, network.values.copy())
+        own = copy(network)
+        own.values = network.values.copy()
         squares = np.zeros(len(own.values), np.float32)
         for _, _, *words in _windows(batches, own.n_vectors):
             own.predict(*words, squares)
@@ -350,36 +383,64 @@ def _windows(batches: Iterator[pa.RecordBatch], n_vectors: int) -> Iterator[tupl
 def _shared(numbers: np.ndarray, size: int) -> np.ndarray:
     """Small numbers as they are, the others dealt over the upper half of ``size``."""
     half = size // 2
-    return np.where(numbers < size, numbers, half + (mix(numbers.astype(np.uint64)) % np.uint64(half)).astype(np.int64))
+    shared = numbers.copy()
+    rare = np.flatnonzero(numbers >= size)
+    shared[rare] = half + (mix(numbers[rare].astype(np.uint64)) % np.uint64(half)).astype(np.int64)
+    return shared
 
 
-def _loss(score: np.ndarray, digit: np.ndarray) -> np.ndarray:
-    """Minus the log-probability of each binary digit."""
-    wrong = np.where(digit, -score, score)
-    return np.maximum(wrong, 0) + np.log(1 + np.exp(-np.abs(wrong)))
+def _loss(score: np.ndarray) -> np.ndarray:
+    """Minus the log-probability of each binary digit, given the log-odds in its favour."""
+    return np.maximum(-score, 0) + np.log(1 + np.exp(-np.abs(score)))
 
 
-def _total_loss(score: np.ndarray, digit: np.ndarray, real: np.ndarray) -> np.ndarray:
-    """The sum of the losses of each row's real digits, with one logarithm for a row."""
-    wrong = np.where(real, np.where(digit, -score, score), -np.inf)
-    return np.maximum(wrong, 0).sum(axis=1) + np.log((1 + np.exp(-np.abs(wrong))).prod(axis=1))
+def _slope(score: np.ndarray, sign: np.ndarray) -> np.ndarray:
+    """How the loss grows with the log-odds that the digit is 1."""
+    return (0.5 * np.tanh(0.5 * score) - 0.5) * sign
 
 
-def _slope(score: np.ndarray, digit: np.ndarray) -> np.ndarray:
-    return (0.5 + 0.5 * np.tanh(0.5 * score) - digit).astype(np.float32, copy=False)
+def _distinct(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words that occur, and where each place's word stands among them.
+
+    Words are sorted by their leading bits, so one may be listed more than once.
+    """
+    places = (1 << len(words).bit_length()) - 1
+    order = np.sort(words & ~places | np.arange(len(words))) & places
+    words = words[order]
+    new = np.ones(len(words), bool)
+    new[1:] = words[1:] != words[:-1]
+    which = np.empty(len(words), np.int64)
+    which[order] = np.cumsum(new) - 1
+    return words[new], which
+
+
+def _sorted(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The row numbers in order and where each stood; sorting both in one number is faster than argsort."""
+    keys = np.sort(rows << 32 | np.arange(len(rows)))
+    return keys >> 32, keys & 0xFFFFFFFF
+
+
+def _put(values: np.ndarray, rows: np.ndarray, new: np.ndarray) -> None:
+    """Replace whole rows; copying each as one item is several times faster."""
+    item = f"V{values.itemsize * values.shape[1]}"
+    np.put(values.view(item)[:, 0], rows, new.view(item)[:, 0])
 
 
 def _sums(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct rows and the sum of the values of each."""
-    order = np.argsort(rows)
-    rows = rows[order]
-    first = np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1])))
-    size = np.diff(first, append=len(rows))
-    total = np.take(values, order[first], axis=0)
-    several = size > 1
-    if several.any():
-        again = np.take(values, order[np.repeat(several, size)], axis=0)
-        begins = np.cumsum(size[several]) - size[several]
-        # adding pairs as complex numbers halves the time
-        total[several] = np.add.reduceat(again.view(np.complex64), begins).view(np.float32)
-    return rows[first], total
+    """The distinct ones of sorted rows and the sum of the values of each; ``values`` is overwritten.
+
+    Values of equal rows are added in pairs, then the sums in pairs, and so on.
+    """
+    new = np.concatenate(([True], rows[1:] != rows[:-1]))
+    first, again = np.flatnonzero(new), np.flatnonzero(~new)
+    place = again - first[again - np.arange(1, len(again) + 1)]  # among equal rows
+    distance = 1
+    while len(again):
+        odd = (place & distance) > 0
+        added, again, place = again[odd], again[~odd], place[~odd]
+        to = added - distance
+        total = np.take(values, to, axis=0)
+        total += np.take(values, added, axis=0)
+        _put(values, to, total)
+        distance *= 2
+    return rows[first], np.take(values, first, axis=0)

@@ -411,3 +411,27 @@ def test_learning_lowers_the_loss_without_scoring_every_word():
     first = network.predict(*words).sum()
     assert network.predict(*words, np.zeros(len(values), np.float32)) is None
     assert network.predict(*words).sum() > first + 100
+
+
+def test_gradients_of_equal_rows_are_added_up():
+    rng = np.random.default_rng(2)
+    rows, order = masked_lm._sorted(np.concatenate((np.full(37, 5), rng.integers(0, 60, 200), [900])))
+    values = rng.integers(-9, 9, (len(rows), 16)).astype(np.float32)
+    expected = {row: values[rows == row].sum(axis=0).tolist() for row in set(rows.tolist())}
+    found, sums = masked_lm._sums(rows, values)
+    assert sorted(order) == list(range(238))
+    assert dict(zip(found.tolist(), sums.tolist(), strict=True)) == expected
+
+
+def test_later_steps_start_from_the_counts_of_the_words_on_either_side(monkeypatch):
+    counts = np.sort(np.random.default_rng(3).zipf(1.3, 3000).clip(max=10**6))[::-1]
+    levels, size = np.unique(-counts, return_counts=True)
+    starts, before = 2.0 + np.append(0, np.cumsum(size)), np.append(0.0, np.cumsum(-levels * size))
+    below = np.append([0, 0, 0], np.cumsum(counts))  # occurrences of words with lower numbers
+    for listed in (1 << 20, 1 << 9):  # odds of all steps are listed, or those of short numbers only
+        monkeypatch.setattr(masked_lm, "_LISTED", listed)
+        network = masked_lm.Network(starts, before, 1 << 13, np.zeros((2 * (1 << 13) + 32 * 128 + 32, 16), np.float32))
+        numbers = np.arange(256, 2048)
+        context = np.zeros(len(numbers) + 4, np.int64)
+        scores = network.predict(numbers, context, np.arange(len(numbers)) + 2)
+        assert scores == pytest.approx(np.log(np.diff(below)[numbers] / below[-1]), abs=1e-3)
